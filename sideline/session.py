@@ -31,13 +31,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep state between steps write there, never to a
-    machine-local temporary folder. The setting must be present.
+    machine-local temporary folder. Without the setting, state goes below the
+    session's warehouse folder, the shared storage its tables live in.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_job_state"
     return root.rstrip("/")
 
 
