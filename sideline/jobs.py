@@ -7,17 +7,26 @@ collected; the caller decides where the result goes.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sideline.models import betting as bet
+from sideline.models import home_win as hw
 from sideline.operators import dimensions as dims
+from sideline.operators import encoding as enc
 from sideline.operators import form as fo
 from sideline.operators import games as g
 from sideline.operators import picks as p
+from sideline.operators import requests as rq
 from sideline.operators import standings as st
 from sideline.operators import team_games as tgo
+from sideline.plans import report, retrain
 from sideline.plans.game_data import GameData
+from sideline.plans.model_data import ModelData
+from sideline.session import new_run_dir
 from sideline.sources import feed as fd
+from sideline.sources import landing
 from sideline.sources.tables import read_table
 
 KEY = ["league_id", "game_date", "team_home", "team_away"]
@@ -304,3 +313,200 @@ def pick_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
         *KEY, "home_spread_result", "away_spread_result"
     )
     return p.pick_backtest(picks.join(corrected, KEY, "inner"))
+
+
+# ---- encoding and the feature matrix ---------------------------------------
+
+def team_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ModelData(spark, tables_dir).team_dictionary
+
+
+def favorite_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ModelData(spark, tables_dir).favorite_dictionary
+
+
+def stadium_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ModelData(spark, tables_dir).stadium_dictionary
+
+
+def feature_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ModelData(spark, tables_dir).medians
+
+
+def feature_medians_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enc.feature_medians_approx(ModelData(spark, tables_dir).raw_matrix)
+
+
+def model_feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ModelData(spark, tables_dir).matrix
+
+
+def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ModelData(spark, tables_dir).split
+
+
+def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ModelData(spark, tables_dir).scale_stats
+
+
+# ---- payloads and requests ---------------------------------------------------
+
+def parse_weather_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ModelData(spark, tables_dir).parsed_weather
+
+
+def parse_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ModelData(spark, tables_dir).parsed_requests
+
+
+def team_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ModelData(spark, tables_dir).aliases
+
+
+def resolve_request_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ModelData(spark, tables_dir).resolved_requests.select(
+        "request_id", "home_league_id", "home_team_id", "home_team_name",
+        "away_league_id", "away_team_id", "away_team_name", "favorite_team_id", "resolved",
+    )
+
+
+def team_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ModelData(spark, tables_dir).team_weather
+
+
+def request_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    data = ModelData(spark, tables_dir)
+    return rq.request_features(
+        data.resolved_requests, data.team_weather, data.team_dictionary, data.favorite_dictionary, data.summary
+    )
+
+
+# ---- home-win models -----------------------------------------------------------
+
+def _scaled_parts(data: ModelData) -> tuple[DataFrame, DataFrame]:
+    keep = [*enc.GAME_KEY, enc.LABEL]
+    scaled = enc.apply_standardize(data.matrix_split, data.scale_stats, keep + ["split"])
+    scaled = scaled.persist(StorageLevel.MEMORY_AND_DISK)
+    return scaled.filter(F.col("split") == "train"), scaled.filter(F.col("split") == "test")
+
+
+def fit_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scaled-feature logistic regression scored on the test rows."""
+    train, test = _scaled_parts(ModelData(spark, tables_dir))
+    return hw.score(hw.fit_logistic(train), test, [*enc.GAME_KEY, enc.LABEL])
+
+
+def fit_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 300-tree forest on raw features scored on the test rows."""
+    data = ModelData(spark, tables_dir)
+    rows = data.matrix_split.persist(StorageLevel.MEMORY_AND_DISK)
+    model = hw.fit_forest(rows.filter(F.col("split") == "train"))
+    return hw.score(model, rows.filter(F.col("split") == "test"), [*enc.GAME_KEY, enc.LABEL])
+
+
+def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retrain.compare(ModelData(spark, tables_dir))[0]
+
+
+def model_retrain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retrain and publish a bundle below the checkpoint folder; the report row."""
+    return retrain.model_retrain(ModelData(spark, tables_dir), new_run_dir(spark, "bundles"))
+
+
+def batch_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish a fresh bundle from the tables, then score every stored request."""
+    data = ModelData(spark, tables_dir)
+    root = new_run_dir(spark, "bundles")
+    retrain.model_retrain(data, root).collect()
+    return retrain.batch_predict(data, hw.published_bundle(spark, root))
+
+
+def score_forecast_slate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    data = ModelData(spark, tables_dir)
+    root = new_run_dir(spark, "bundles")
+    retrain.model_retrain(data, root).collect()
+    return retrain.score_forecast_slate(data, hw.published_bundle(spark, root))
+
+
+# ---- betting models --------------------------------------------------------------
+
+def _betting_rows(data: GameData) -> DataFrame:
+    games = data.settled.join(data.elo, KEY, "inner")
+    games = g.with_divisions(g.with_weather_flags(g.with_calendar(games)), data.team_dim)
+    games = games.join(p.game_form_pairs(data.form), KEY, "left")
+    return bet.model_rows(games)
+
+
+def _fitting_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Betting-model rows, kept in memory (spilling to disk) for the many
+    passes a fit makes over them."""
+    return _betting_rows(GameData(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def total_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bet.total_tree(_fitting_rows(spark, tables_dir))[1]
+
+
+def cover_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bet.cover_tree(_fitting_rows(spark, tables_dir))[1]
+
+
+def margin_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bet.margin_regression(_fitting_rows(spark, tables_dir))[2]
+
+
+def model_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tree depth, splits and importances; regression coefficients, errors, t, p and R^2."""
+    rows = _fitting_rows(spark, tables_dir)
+    total_model, _ = bet.total_tree(rows)
+    cover_model, _ = bet.cover_tree(rows)
+    margin_model, names, _ = bet.margin_regression(rows)
+    out = (
+        bet.tree_summary("total_tree", total_model, bet.tree_feature_names(bet.TOTAL_NUMERIC, bet.UNIT_TYPES))
+        + bet.tree_summary("cover_tree", cover_model, bet.tree_feature_names(bet.COVER_NUMERIC, []))
+        + bet.regression_summary(margin_model, names)
+    )
+    rows.unpersist()
+    return spark.createDataFrame(out, "model string, statistic string, term string, value double, detail string")
+
+
+# ---- report and exports --------------------------------------------------------
+
+def _report_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report.report_games(GameData(spark, tables_dir))
+
+
+def pickem_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report.pickem_export(_report_games(spark, tables_dir))
+
+
+def scores_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report.scores_export(_report_games(spark, tables_dir))
+
+
+def elo_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report.elo_export(_report_games(spark, tables_dir))
+
+
+def lines_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report.lines_export(_report_games(spark, tables_dir))
+
+
+def weather_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report.weather_export(_report_games(spark, tables_dir))
+
+
+def team_scoring_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report.team_scoring_export(_report_games(spark, tables_dir))
+
+
+def weekly_betting_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole report and write its eight CSV files below the checkpoint folder."""
+    return report.weekly_betting_report(GameData(spark, tables_dir), new_run_dir(spark, "weekly-report"))
+
+
+def select_source_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the first delivered corrections file, else of the first results file."""
+    feed = read_table(spark, tables_dir, "game_feed")
+    fallback = feed.filter(F.col("source_file").endswith("/results.csv")).agg(F.min("source_file")).first()[0]
+    return landing.select_source_files(feed, "corrections", fallback or "")

@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,7 +62,9 @@ class GameData:
 
     @cached_property
     def current(self) -> DataFrame:
-        return current_games(self.feed)
+        """Current games, kept in memory (spilling to disk) because nearly every
+        later step reads them, often several times in one job."""
+        return current_games(self.feed).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def enriched(self) -> DataFrame:
