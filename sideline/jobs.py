@@ -125,6 +125,11 @@ def home_advantage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.home_advantage(GameData(spark, tables_dir).played)
 
 
+def home_advantage_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Home-win share and its rating-point equivalent per league and season."""
+    return g.home_advantage(GameData(spark, tables_dir).played, by=("league_id", "season"))
+
+
 def dataset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.dataset_summary(GameData(spark, tables_dir).current)
 

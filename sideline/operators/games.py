@@ -213,18 +213,18 @@ def with_weather_flags(current: DataFrame) -> DataFrame:
     )
 
 
-def home_advantage(played: DataFrame) -> DataFrame:
-    """Home-win share per league at non-neutral sites and the rating gap that
-    gives the same expected score."""
+def home_advantage(played: DataFrame, by: tuple[str, ...] = ("league_id",)) -> DataFrame:
+    """Home-win share per league (or per ``by`` columns) at non-neutral sites
+    and the rating gap that gives the same expected score."""
     games = played.filter(~F.coalesce(F.col("stadium_neutral"), F.lit(False)))
-    per_league = games.groupBy("league_id").agg(
+    per_league = games.groupBy(*by).agg(
         F.count("*").alias("games"),
         F.count(F.when(F.col("score_home") > F.col("score_away"), 1)).alias("home_wins"),
         F.count(F.when(F.col("score_home") == F.col("score_away"), 1)).alias("ties"),
     )
     share = (F.col("home_wins") + 0.5 * F.col("ties")) / F.col("games")
     return per_league.select(
-        "league_id", "games", "home_wins", "ties",
+        *by, "games", "home_wins", "ties",
         share.alias("home_win_share"),
         (F.lit(RATING_SCALE) * normal_quantile(share)).alias("elo_points"),
     )

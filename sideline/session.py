@@ -17,9 +17,13 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """A session with the recommended settings, for scripts and tests."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, driver_memory: str = "16g", **conf: str
+) -> SparkSession:
+    """A local session with the recommended settings, for scripts and tests.
+    In local mode the driver's heap is the only memory there is."""
     builder = SparkSession.builder.master(master).config("spark.ui.enabled", "false")
+    builder = builder.config("spark.driver.memory", driver_memory)
     builder = builder.config("spark.ui.showConsoleProgress", "false")
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
