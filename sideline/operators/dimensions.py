@@ -24,17 +24,19 @@ def clean_stadium_dim(stadium_dim: DataFrame) -> DataFrame:
 
 
 def team_lookup(team_dim: DataFrame) -> DataFrame:
-    """(league_id, team_name) -> team_id and divisions, one row per name."""
-    return team_dim.groupBy("league_id", "team_name").agg(
-        F.max("team_id").alias("team_id"),
-        F.max("team_division").alias("team_division"),
-        F.max("team_division_pre2002").alias("team_division_pre2002"),
-    )
+    """(league_id, team_name) -> team_id and divisions, one row per name.
+
+    Rows sharing (league_id, team_name) are exact copies, so a distinct over
+    the lookup columns leaves one row per name; it runs as a hash
+    aggregation with map-side reduction."""
+    return team_dim.select(
+        "league_id", "team_name", "team_id", "team_division", "team_division_pre2002"
+    ).distinct()
 
 
 def stadium_lookup(stadium_dim: DataFrame) -> DataFrame:
-    """stadium_name -> stadium_type, one row per name."""
-    return stadium_dim.groupBy("stadium_name").agg(F.max("stadium_type").alias("stadium_type"))
+    """stadium_name -> stadium_type, one row per name (rows sharing a name are copies)."""
+    return stadium_dim.select("stadium_name", "stadium_type").distinct()
 
 
 def attach_team_columns(games: DataFrame, lookup: DataFrame, columns: dict[str, str]) -> DataFrame:

@@ -14,6 +14,7 @@ from sideline.operators import encoding as enc
 from sideline.operators import games as g
 from sideline.operators import requests as rq
 from sideline.plans.game_data import GameData
+from sideline.session import materialize
 from sideline.sources.payloads import parse_requests, parse_weather_payloads
 
 
@@ -72,7 +73,9 @@ class ModelData(GameData):
 
     @cached_property
     def parsed_requests(self) -> DataFrame:
-        return parse_requests(self.table("predict_requests"))
+        """Parsed requests as a written table: the typed fields are wide
+        expressions, and planning joins on top of them is cheaper from a scan."""
+        return materialize(parse_requests(self.table("predict_requests")), "parsed-requests")
 
     @cached_property
     def parsed_weather(self) -> DataFrame:

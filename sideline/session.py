@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job of this package expects. AQE re-plans joins and shuffle
 # partition counts from measured sizes, and splits skewed join partitions.
@@ -55,3 +55,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hadoop_path)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder below the checkpoint root and read it back.
+
+    Cuts the lineage: later steps plan against a plain table scan instead of
+    the expressions that built it (and recomputation after a lost executor
+    starts from the written table)."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

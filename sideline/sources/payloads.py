@@ -133,20 +133,27 @@ _READERS = {"text": json_text, "int": json_whole_number, "double": json_number,
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """The sixteen typed request fields and, under the strict rules, the names of
-    the fields that are bad or missing; a body that is no JSON object is 'bad json'."""
+    the fields that are bad or missing; a body that is no JSON object is 'bad json'.
+
+    Three projections: pull each field once, type it, then name the problems
+    from the typed columns, so no field's expression is built twice."""
     paths = {f"_f_{name}": f"$.{name}" for name, _, _ in REQUEST_FIELDS}
     f = _fields(requests, "body", paths, ["request_id", "received_at"])
     is_object = F.coalesce(F.col("_v_kind").startswith("OBJECT"), F.lit(False))
-    values, problems = [], []
-    for name, out, kind in REQUEST_FIELDS:
-        raw = F.col(f"_f_{name}")
-        value = _READERS[kind](raw)
-        present = _present(raw)
-        values.append(F.when(is_object, value).alias(out))
-        bad = present & value.isNull()
+    typed = f.select(
+        "request_id",
+        "received_at",
+        is_object.alias("_is_object"),
+        *[F.when(is_object, _READERS[kind](F.col(f"_f_{name}"))).alias(out) for name, out, kind in REQUEST_FIELDS],
+        *[_present(F.col(f"_f_{name}")).alias(f"_p_{name}") for name, _, _ in REQUEST_FIELDS],
+    )
+    problems = []
+    for name, out, _ in REQUEST_FIELDS:
+        present = F.col(f"_p_{name}")
+        bad = present & F.col(out).isNull()
         if name not in OPTIONAL_REQUEST_FIELDS:
             bad = bad | ~present
         problems.append(F.when(bad, F.lit(name)))
     listed = F.concat_ws(",", *problems)
-    error = F.when(~is_object, F.lit("bad json")).when(listed != "", listed)
-    return f.select("request_id", "received_at", *values, error.alias("error"))
+    error = F.when(~F.col("_is_object"), F.lit("bad json")).when(listed != "", listed)
+    return typed.select("request_id", "received_at", *[out for _, out, _ in REQUEST_FIELDS], error.alias("error"))
