@@ -12,13 +12,13 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
 
 def parse_game_date(raw: Column) -> Column:
-    """Month/day/year text to a date; anything else, or an impossible date, is null."""
+    """Month/day/year text to a date; anything else, or an impossible date, is null.
+
+    The pattern guard fixes the shape (one- or two-digit month and day,
+    four-digit year); the lenient 'M/d/yyyy' parse then rejects impossible
+    dates such as 2/30/2011."""
     text = F.trim(raw)
-    month = F.regexp_extract(text, DATE_PATTERN, 1)
-    day = F.regexp_extract(text, DATE_PATTERN, 2)
-    year = F.regexp_extract(text, DATE_PATTERN, 3)
-    iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
+    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "M/d/yyyy"))
 
 
 def is_usable_date(raw: Column) -> Column:

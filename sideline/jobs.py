@@ -25,6 +25,8 @@ from sideline.plans import report, retrain
 from sideline.plans.game_data import GameData
 from sideline.plans.model_data import ModelData
 from sideline.session import new_run_dir
+from sideline.sinks.csv import export_csv
+from sideline.sinks.tables import write_table
 from sideline.sources import feed as fd
 from sideline.sources import landing
 from sideline.sources.tables import read_table
@@ -35,9 +37,11 @@ TEAM_KEY = ["league_id", "team", "game_date"]
 
 # ---- ingestion and dimensions -------------------------------------------
 
-def current_games(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One typed current row per game, latest delivery wins."""
-    return GameData(spark, tables_dir).current.select(*fd.CURRENT_GAME_COLUMNS)
+def current_games(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One typed current row per game, latest delivery wins, written as the
+    current games table (partitioned by league)."""
+    table = GameData(spark, tables_dir).current.select(*fd.CURRENT_GAME_COLUMNS)
+    return write_table(table, out_dir or new_run_dir(spark, "current_games"), ["league_id"])
 
 
 def rejected_game_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,12 +49,16 @@ def rejected_game_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fd.rejected_game_rows(read_table(spark, tables_dir, "game_feed"))
 
 
-def clean_team_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dims.clean_team_dim(read_table(spark, tables_dir, "team_dim"))
+def clean_team_dim(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The team dimension with its declared schema and repeats collapsed, written as a table."""
+    table = dims.clean_team_dim(read_table(spark, tables_dir, "team_dim"))
+    return write_table(table, out_dir or new_run_dir(spark, "team_dim"))
 
 
-def clean_stadium_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dims.clean_stadium_dim(read_table(spark, tables_dir, "stadium_dim"))
+def clean_stadium_dim(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stadium dimension with its declared schema and repeats collapsed, written as a table."""
+    table = dims.clean_stadium_dim(read_table(spark, tables_dir, "stadium_dim"))
+    return write_table(table, out_dir or new_run_dir(spark, "stadium_dim"))
 
 
 def enriched_games(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,9 +226,10 @@ TIMELINE_COLUMNS = [
 ]
 
 
-def team_form_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each team's full game-by-game form table."""
-    return GameData(spark, tables_dir).form.select(*TIMELINE_COLUMNS)
+def team_form_timeline(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each team's full game-by-game form table, written as a table."""
+    table = GameData(spark, tables_dir).form.select(*TIMELINE_COLUMNS)
+    return write_table(table, out_dir or new_run_dir(spark, "team_form"), ["league_id"])
 
 
 def game_form_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -481,28 +490,40 @@ def _report_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.report_games(GameData(spark, tables_dir))
 
 
-def pickem_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report.pickem_export(_report_games(spark, tables_dir))
+def pickem_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes one headered CSV file (nulls as NA) and returns its rows."""
+    rows = report.pickem_export(_report_games(spark, tables_dir))
+    return export_csv(rows, out_dir or new_run_dir(spark, "pickem_export"))
 
 
-def scores_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report.scores_export(_report_games(spark, tables_dir))
+def scores_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes one headered CSV file (nulls as NA) and returns its rows."""
+    rows = report.scores_export(_report_games(spark, tables_dir))
+    return export_csv(rows, out_dir or new_run_dir(spark, "scores_export"))
 
 
-def elo_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report.elo_export(_report_games(spark, tables_dir))
+def elo_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes one headered CSV file (nulls as NA) and returns its rows."""
+    rows = report.elo_export(_report_games(spark, tables_dir))
+    return export_csv(rows, out_dir or new_run_dir(spark, "elo_export"))
 
 
-def lines_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report.lines_export(_report_games(spark, tables_dir))
+def lines_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes one headered CSV file (nulls as NA) and returns its rows."""
+    rows = report.lines_export(_report_games(spark, tables_dir))
+    return export_csv(rows, out_dir or new_run_dir(spark, "lines_export"))
 
 
-def weather_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report.weather_export(_report_games(spark, tables_dir))
+def weather_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes one headered CSV file (nulls as NA) and returns its rows."""
+    rows = report.weather_export(_report_games(spark, tables_dir))
+    return export_csv(rows, out_dir or new_run_dir(spark, "weather_export"))
 
 
-def team_scoring_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report.team_scoring_export(_report_games(spark, tables_dir))
+def team_scoring_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes one headered CSV file (nulls as NA) and returns its rows."""
+    rows = report.team_scoring_export(_report_games(spark, tables_dir))
+    return export_csv(rows, out_dir or new_run_dir(spark, "team_scoring_export"))
 
 
 def weekly_betting_report(spark: SparkSession, tables_dir: str) -> DataFrame:

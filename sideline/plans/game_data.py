@@ -109,7 +109,9 @@ class GameData:
 
     @cached_property
     def form(self) -> DataFrame:
-        return team_form(self.team_games)
+        """Every team window per team-game. Kept in memory (spilling to disk):
+        the picks read it twice, for the game pairs and the latest state."""
+        return team_form(self.team_games).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def team_state(self) -> DataFrame:

@@ -23,3 +23,10 @@ def reference_sql(name: str) -> str:
     base = (_HERE / "_base.sql").read_text()
     body = (_HERE / f"{name}.sql").read_text()
     return f"WITH {base}\n{body}"
+
+
+def over_shared_steps(select_sql: str) -> str:
+    """A statement selecting from the shared steps (current_games, enriched,
+    played, settled, kept, tg, ...)."""
+    base = (_HERE / "_base.sql").read_text()
+    return f"WITH {base}\n{select_sql}"
