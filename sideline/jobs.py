@@ -229,7 +229,7 @@ TIMELINE_COLUMNS = [
 def team_form_timeline(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each team's full game-by-game form table, written as a table."""
     table = GameData(spark, tables_dir).form.select(*TIMELINE_COLUMNS)
-    return write_table(table, out_dir or new_run_dir(spark, "team_form"), ["league_id"])
+    return write_table(table, out_dir or new_run_dir(spark, "team_form"))
 
 
 def game_form_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,20 +21,22 @@ def settled_games(played: DataFrame) -> DataFrame:
 
 
 def _sides(games: DataFrame) -> DataFrame:
-    """(league_id, team id, game_date, game key) for both sides of every game."""
+    """(league_id, team id, game_date, game key) for each distinct team id of
+    every game (a game against itself yields one row)."""
     return games.select(
         "league_id", "game_date", "team_home", "team_away",
-        F.explode(F.array("team_home_id", "team_away_id")).alias("team"),
+        F.explode(F.array_distinct(F.array("team_home_id", "team_away_id"))).alias("team"),
     )
 
 
 def double_bookings(games: DataFrame) -> DataFrame:
-    """(league_id, team, game_date) of team ids with more than one game on a date."""
+    """(league_id, team, game_date) of team ids with more than one game on a
+    date. Game keys are unique, so counting side rows counts games."""
     return (
         _sides(games)
         .filter(F.col("team").isNotNull())
         .groupBy("league_id", "team", "game_date")
-        .agg(F.count_distinct("team_home", "team_away").alias("games"))
+        .agg(F.count("*").alias("games"))
         .filter(F.col("games") > 1)
     )
 
@@ -126,7 +128,7 @@ def check_game_sequence(played: DataFrame) -> DataFrame:
     double = double_bookings(played).select(
         "league_id", F.lit("double_booked").alias("fault"), "team", "game_date"
     )
-    sides = _sides(played).filter(F.col("team").isNotNull()).distinct()
+    sides = _sides(played).filter(F.col("team").isNotNull())
     per_id = sides.groupBy("league_id", "team").agg(
         F.count("*").alias("games"), F.min("game_date").alias("first_date")
     )

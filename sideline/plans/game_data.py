@@ -68,7 +68,8 @@ class GameData:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return g.enrich_games(self.current, self.team_dim, self.stadium_dim)
+        """Enriched games, kept: played, forecast and the rating inputs all read them."""
+        return g.enrich_games(self.current, self.team_dim, self.stadium_dim).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def played(self) -> DataFrame:

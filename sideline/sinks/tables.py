@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table at ``path`` (replacing it) and return the
     table as read back."""
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Cluster rows by the partition columns first, so each task writes
+        # whole partitions instead of every task writing a file to each.
+        writer = df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by)
+    else:
+        writer = df.write.mode("overwrite")
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

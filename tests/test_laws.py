@@ -54,3 +54,19 @@ def test_matrix_has_no_nulls(spark, small_tables):
     m = jobs.model_feature_matrix(spark, small_tables)
     nulls = m.select([F.sum(F.col(f).isNull().cast("int")).alias(f) for f in enc.FEATURES]).first()
     assert all(v == 0 for v in nulls)
+
+
+def test_csv_export_round_trip(spark, small_tables, tmp_path):
+    """An export's file holds exactly its rows: nulls as NA, types restored."""
+    from sideline.plans import report
+    from sideline.plans.game_data import GameData
+    from sideline.sinks.csv import export_csv
+
+    rows = report.pickem_export(report.report_games(GameData(spark, small_tables)))
+    rows = rows.union(spark.createDataFrame([(0, "", None, "", None, None, None, None, None, None, None)], rows.schema))
+    back = export_csv(rows, str(tmp_path / "pickem"))
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
+    text = "".join(p.read_text() for p in (tmp_path / "pickem").glob("*.csv"))
+    assert text.splitlines()[0].startswith("league_id,schedule_week,schedule_date")
+    assert ",NA," in text
+    assert len(list((tmp_path / "pickem").glob("*.csv"))) == 1
