@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Seasons: train is after FIRST and up to LAST, test is after LAST.
 TRAIN_AFTER, TRAIN_LAST = 1979, 2012
-# Tree settings after the reference learner: leaves of at least 7 rows, depth 30.
+# Tree settings after the classic CART defaults of R's rpart: leaves of at least 7 rows, depth 30.
 TREE_MIN_LEAF = 7
 TREE_MAX_DEPTH = 30
 TREE_MIN_GAIN = 0.0

@@ -115,7 +115,7 @@ def _team_games(spark, scores, credits=None):
     )
 
 
-def test_over_rates_reference_and_corrected(spark):
+def test_over_rates_as_listed_and_corrected(spark):
     tg = _team_games(spark, [10, 20, 30], [1.0, None, 0.0])
     ref = [r["over_pct"] for r in form.career_rates(tg).orderBy("game_date").collect()]
     fixed = [r["over_pct"] for r in form.career_rates_corrected(tg).orderBy("game_date").collect()]

@@ -1,6 +1,6 @@
 """Rating-based picks against the rules restated in plain Python.
 
-Inputs come from the reference SQL's kept games; ratings from a plain fold;
+Inputs come from the SQL pipeline's kept games; ratings from a plain fold;
 form from per-team lists. Spark's picks must agree."""
 
 import math
@@ -21,7 +21,7 @@ def phi(x):
 
 
 @pytest.fixture(scope="module")
-def reference(small_tables):
+def restated(small_tables):
     con = duckdb_over(small_tables)
 
     def fetch(view):
@@ -103,8 +103,8 @@ def expected_picks(kept, forecast, elo, form, latest):
     return out
 
 
-def test_winner_spread_total_picks(spark, small_tables, reference):
-    expected = expected_picks(*reference)
+def test_winner_spread_total_picks(spark, small_tables, restated):
+    expected = expected_picks(*restated)
     winners = {(r["league_id"], r["game_date"], r["team_home"], r["team_away"]): r
                for r in jobs.winner_picks(spark, small_tables).collect()}
     spreads = {(r["league_id"], r["game_date"], r["team_home"], r["team_away"]): r
@@ -127,8 +127,8 @@ def test_winner_spread_total_picks(spark, small_tables, reference):
             assert totals[key]["total_predicted"] == pytest.approx(total, abs=1e-9)
 
 
-def test_latest_team_state(spark, small_tables, reference):
-    latest = reference[4]
+def test_latest_team_state(spark, small_tables, restated):
+    latest = restated[4]
     got = {(r["league_id"], r["team"]): r for r in jobs.latest_team_state(spark, small_tables).collect()}
     assert set(got) == set(latest)
     for team, (pre, pf, pa, off, dfn) in latest.items():
