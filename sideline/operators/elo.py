@@ -17,13 +17,19 @@ advantage, margin or season reset.
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sideline.session import new_run_dir, path_exists
 
+# The fold runs in Python workers; ship this module's code with it so workers
+# need only pandas, not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ELO_START = 1000
 ELO_K = 100
 # Calendar years of games folded per step; bounds the size of one group.

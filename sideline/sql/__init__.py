@@ -19,10 +19,18 @@ def available() -> list[str]:
 
 
 def reference_sql(name: str) -> str:
-    """The complete statement for one query: shared steps, then the query's own."""
+    """The complete statement for one query: shared steps, then the query's own.
+
+    A query file whose first line is ``-- uses: _a, _b`` also gets those
+    shared fragments (each a run of further common-table expressions)."""
     base = (_HERE / "_base.sql").read_text()
     body = (_HERE / f"{name}.sql").read_text()
-    return f"WITH {base}\n{body}"
+    fragments = ""
+    first = body.splitlines()[0] if body else ""
+    if first.startswith("-- uses:"):
+        for part in first.split(":", 1)[1].split(","):
+            fragments += (_HERE / f"{part.strip()}.sql").read_text() + "\n"
+    return f"WITH {base}\n{fragments}{body}"
 
 
 def over_shared_steps(select_sql: str) -> str:
