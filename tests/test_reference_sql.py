@@ -9,10 +9,12 @@ from sideline.sql import available, reference_sql
 from tests.compare import diff, duck_rows, duckdb_over, spark_rows
 
 FOLDERS = ["sf0.001", "odd"]
+# Stream queries end equal to these same statements; their runs are tested elsewhere.
+BATCH_QUERIES = [name for name in available() if hasattr(jobs, name)]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", available())
+@pytest.mark.parametrize("name", BATCH_QUERIES)
 def test_matches_reference_sql(spark, data_root, folder, name):
     tables = f"{data_root}/{folder}"
     if not os.path.exists(f"{tables}/game_feed.parquet"):
