@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sideline.functions.lines import has_line
 from sideline.functions.normal import win_probability
 from sideline.functions.text import format_half_points, signed_half_points
 from sideline.functions.weather import is_bad_wind

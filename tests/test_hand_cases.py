@@ -168,3 +168,17 @@ def test_spread_and_total_models(spark):
     got = picks.total_pick(df).collect()
     assert [x["total_predicted"] for x in got] == [41.2, 41.0]
     assert [x["total_pick_label"] for x in got] == ["Over (40)", "Under (40)"]
+
+
+def test_home_share_to_rating_points(spark):
+    from sideline.functions.normal import RATING_SCALE, normal_quantile
+
+    r = spark.range(1).select(
+        (F.lit(RATING_SCALE) * normal_quantile(F.lit(0.577090))).alias("pts"),
+        normal_quantile(F.lit(0.5)).alias("zero"),
+        normal_quantile(F.lit(1.0)).alias("edge"),
+        normal_quantile(F.lit(0.01)).alias("low"),
+    ).first()
+    assert r["pts"] == pytest.approx(55.0, abs=0.01)
+    assert r["zero"] == 0.0 and r["edge"] is None
+    assert r["low"] == pytest.approx(-2.326348, abs=1e-6)

@@ -70,3 +70,20 @@ def test_csv_export_round_trip(spark, small_tables, tmp_path):
     assert text.splitlines()[0].startswith("league_id,schedule_week,schedule_date")
     assert ",NA," in text
     assert len(list((tmp_path / "pickem").glob("*.csv"))) == 1
+
+
+def test_approximate_medians_within_rank_error(spark, small_tables):
+    data = ModelData(spark, small_tables)
+    approx = {r["feature"]: r for r in enc.feature_medians_approx(data.raw_matrix).collect()}
+    columns = data.raw_matrix.select(*enc.FEATURES).collect()
+    for i, f in enumerate(enc.FEATURES):
+        values = sorted(float(row[i]) for row in columns if row[i] is not None)
+        n, got = len(values), approx[f]
+        assert got["non_null"] == n
+        if n == 0:
+            assert got["median"] is None
+            continue
+        ranks = [k + 1 for k, v in enumerate(values) if v == got["median"]]
+        lo, hi = 0.5 * n - 0.01 * n, 0.5 * n + 0.01 * n
+        middle = {(n + 1) // 2, n // 2 + 1}
+        assert any(lo <= r <= hi or r in middle for r in ranks), (f, got["median"])
