@@ -126,6 +126,7 @@ def mix_sources(
     rows = rows.withColumns({"draw": draw, "bucket": F.pmod(draw, F.lit(DRAW_BUCKETS))})
 
     def plan(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("size")
         lengths, counts = frame["size"].to_numpy(), frame["docs"].to_numpy()
         total, target = int((lengths * counts).sum()), round(frame["target"].iat[0])
         full = min(target // total, most_copies) if total else 0

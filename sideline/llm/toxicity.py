@@ -111,7 +111,8 @@ def judge(model: ToxicityModel, texts: list[str | None]) -> tuple[np.ndarray, li
     owner = np.searchsorted(first, likely, side="right") - 1
     # Neighbouring likely words of a text are one span.
     begins = np.flatnonzero((np.diff(likely, prepend=-2) > 1) | (np.diff(owner, prepend=-1) > 0))
-    for a, b in zip(begins, [*begins[1:], len(likely)], strict=True):
+    ends = np.append(begins[1:], len(likely))
+    for a, b in zip(begins, ends, strict=False):
         data = texts[owner[a]].encode()
         start, end = places[0, likely[a]], places[1, likely[b - 1]]
         before = len(data[:start].decode())

@@ -124,7 +124,8 @@ def test_fill_finds_an_exact_sum():
     lengths, counts = np.array([7, 11, 500]), np.array([10, 3, 2])
     take = mixing.fill(lengths, counts, 550)
     assert (take <= counts).all()
-    assert (lengths * take).sum() == 550 - 1  # 500 + 7 * 7 is the nearest below
+    assert (lengths * take).sum() == 550  # 500 + 4 * 7 + 2 * 11
+    assert (lengths * mixing.fill(lengths, counts, 13)).sum() == 11
 
 
 @pytest.mark.parametrize(
