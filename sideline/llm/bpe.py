@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from itertools import chain
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PIECES = 200_000
+CACHED = 500_000
 CACHED_LENGTH = 64
+LEAF = 32
 _NONE = 1 << 40
 
 
@@ -37,42 +38,32 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of one piece."""
     if piece in ranks:
         return [ranks[piece]]
-    n = len(piece)
-    # ends[i]: where the live token that starts at i ends; before[i]: the start of the one before it.
+    n, rank = len(piece), ranks.get
+    # ends[i]: where the live token that starts at i ends; before[i]: the start of
+    # the one before it; pairs[i]: the rank of that token with its successor.
     ends, before = list(range(1, n + 1)), list(range(-1, n - 1))
-
-    def rank(start: int) -> int:
-        end = ends[start]
-        return ranks.get(piece[start : ends[end]], _NONE) if end < n else _NONE
-
-    width = 1 << (n - 1).bit_length()
-    tree = [_NONE] * width + [rank(i) for i in range(n)] + [_NONE] * (width - n)
-    for node in range(width - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    def put(start: int, value: int) -> None:
-        node = start + width
-        tree[node] = value
-        while node > 1:
-            node >>= 1
-            low = min(tree[2 * node], tree[2 * node + 1])
-            if tree[node] == low:
-                return
-            tree[node] = low
-
-    while tree[1] != _NONE:
-        node = 1
-        while node < width:
-            node = 2 * node + (tree[2 * node] != tree[node])
-        start = node - width
+    pairs = [rank(piece[i : i + 2], _NONE) for i in range(n - 1)]
+    pairs.append(_NONE)
+    tree = _Tree(pairs) if n > LEAF else None
+    while True:
+        low, begin = (min(pairs), 0) if tree is None else tree.least()
+        if low == _NONE:
+            break
+        start = pairs.index(low, begin)
         gone = ends[start]
-        ends[start] = ends[gone]
-        if ends[start] < n:
-            before[ends[start]] = start
-        put(gone, _NONE)
-        put(start, rank(start))
-        if start:
-            put(before[start], rank(before[start]))
+        end = ends[start] = ends[gone]
+        pairs[gone] = _NONE
+        if end < n:
+            before[end] = start
+            pairs[start] = rank(piece[start : ends[end]], _NONE)
+        else:
+            pairs[start] = _NONE
+        last = before[start]
+        if last >= 0:
+            pairs[last] = rank(piece[last:end], _NONE)
+        if tree is not None:
+            for place in {gone // LEAF, start // LEAF, max(last, 0) // LEAF}:
+                tree.update(place)
     ids, start = [], 0
     while start < n:
         ids.append(ranks[piece[start : ends[start]]])
@@ -80,33 +71,89 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+class _Tree:
+    """Segment tree over ``pairs``. A leaf covers ``LEAF`` positions, which the
+    built-in minimum searches faster than more levels would."""
+
+    def __init__(self, pairs: list[int]):
+        self._pairs, leaves = pairs, -(-len(pairs) // LEAF)
+        self._width = width = 1 << (leaves - 1).bit_length()
+        low = [min(pairs[k : k + LEAF]) for k in range(0, len(pairs), LEAF)]
+        self._low = [_NONE] * width + low + [_NONE] * (width - leaves)
+        for node in range(width - 1, 0, -1):
+            self._low[node] = min(self._low[2 * node], self._low[2 * node + 1])
+
+    def least(self) -> tuple[int, int]:
+        """The lowest rank, and where the leftmost leaf that holds it begins."""
+        low, node = self._low, 1
+        while node < self._width:
+            node = 2 * node + (low[2 * node] != low[node])
+        return low[1], (node - self._width) * LEAF
+
+    def update(self, leaf: int) -> None:
+        low, node = self._low, leaf + self._width
+        low[node] = min(self._pairs[leaf * LEAF : (leaf + 1) * LEAF])
+        while node > 1:
+            node >>= 1
+            least = min(low[2 * node], low[2 * node + 1])
+            if low[node] == least:
+                return
+            low[node] = least
+
+
 class Encoder:
-    """Encodes texts, remembering the ids of pieces it has met."""
+    """Encodes texts, remembering the ids of what it has met as packed 32-bit
+    integers, so that a text is one join.
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self._ranks, self._split, self._known = ranks, regex.compile(pattern).findall, {}
+    The pattern never splits a word apart from the single space before it. Texts
+    are therefore cut at single spaces and whole words are remembered. Where a
+    space meets other white space that doesn't hold, and the text goes through
+    the pattern as a whole."""
 
-    def encode(self, text: str | None) -> list[int]:
-        pieces = self._split(text or "")
-        known = self._known
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+        self._ranks, self._split = ranks, regex.compile(pattern).findall
+        self._by_word = pattern == SPLIT_PATTERN
+        self._words: dict[str, bytes] = {}
+        self._pieces: dict[str, bytes] = {}
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids as consecutive 32-bit integers."""
+        if not text:
+            return b""
+        first, *words = text.split(" ") if self._by_word else [text]
         try:
-            return list(chain.from_iterable([known[piece] for piece in pieces]))
+            return self._whole(first) + b"".join(map(self._words.__getitem__, words))
         except KeyError:
-            return list(chain.from_iterable([known.get(piece) or self._merged(piece) for piece in pieces]))
-
-    def _merged(self, piece: str) -> list[int]:
-        ids = merge(piece.encode("utf-8", "replace"), self._ranks)
-        if len(piece) <= CACHED_LENGTH:
-            if len(self._known) >= CACHED_PIECES:
-                self._known.clear()
-            self._known[piece] = ids
+            pass
+        if (first and first[-1].isspace()) or any(not w or w[0].isspace() or w[-1].isspace() for w in words):
+            return self._whole(text)
+        return self._whole(first) + b"".join([self._words.get(w) or self._word(w) for w in words])
+
+    def _whole(self, text: str) -> bytes:
+        return b"".join([self._pieces.get(p) or self._piece(p) for p in self._split(text)])
+
+    def _word(self, word: str) -> bytes:
+        ids = b"".join([self._ids(piece) for piece in self._split(" " + word)])
+        return self._remember(self._words, word, ids)
+
+    def _piece(self, piece: str) -> bytes:
+        return self._remember(self._pieces, piece, self._ids(piece))
+
+    def _ids(self, piece: str) -> bytes:
+        ids = merge(piece.encode(), self._ranks)
+        return pack(f"={len(ids)}i", *ids)
+
+    @staticmethod
+    def _remember(known: dict[str, bytes], key: str, ids: bytes) -> bytes:
+        if len(key) <= CACHED_LENGTH:
+            if len(known) >= CACHED:
+                known.clear()
+            known[key] = ids
         return ids
 
 
-def _arrow_lists(rows: list[list[int]]) -> pa.Array:
-    sizes = np.fromiter(map(len, rows), dtype=np.int64, count=len(rows))
-    values = np.fromiter(chain.from_iterable(rows), dtype=np.int32, count=int(sizes.sum()))
-    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), values)
+def _offsets(sizes) -> pa.Buffer:
+    return pa.py_buffer(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]).astype(np.int32))
 
 
 def encode(text: Column, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Column:
@@ -116,7 +163,9 @@ def encode(text: Column, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN)
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(ranks, pattern)
         for batch in batches:
-            yield _arrow_lists([encoder.encode(text.as_py()) for text in batch])
+            rows = [encoder.encode(text.as_py()) for text in batch]
+            ids = pa.Array.from_buffers(pa.int32(), sum(map(len, rows)) // 4, [None, pa.py_buffer(b"".join(rows))])
+            yield pa.Array.from_buffers(pa.list_(pa.int32()), len(rows), [None, _offsets([len(row) // 4 for row in rows])], children=[ids])
 
     return run(text)
 
@@ -128,6 +177,7 @@ def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token = {rank: piece for piece, rank in ranks.items()}.__getitem__
         for batch in batches:
-            yield pa.array([b"".join(map(token, row.as_py() or ())) for row in batch], pa.binary())
+            rows = (row.values.to_numpy().tolist() if row.is_valid else () for row in batch)
+            yield pa.array([b"".join(map(token, row)) for row in rows], pa.binary())
 
     return run(ids)

@@ -62,10 +62,12 @@ def coder():
 
 
 @settings(deadline=None, max_examples=200)
-@given(text=st.text() | st.text("ab cÉ\n '0!", min_size=20, max_size=200))
+@given(text=st.text() | st.text("ab cÉ\n '0!\xa0", min_size=20, max_size=200))
 def test_tokens_match_the_library(coder, text):
     ranks, library = coder
-    assert bpe.Encoder(ranks).encode(text) == library.encode_ordinary(text)
+    encoder = bpe.Encoder(ranks)
+    for _ in range(2):  # the second time from memory
+        assert np.frombuffer(encoder.encode(text), dtype=np.int32).tolist() == library.encode_ordinary(text)
 
 
 def test_tokens_round_trip_in_tables(spark, coder):
