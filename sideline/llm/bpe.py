@@ -133,8 +133,7 @@ class Encoder:
         return b"".join([self._pieces.get(p) or self._piece(p) for p in self._split(text)])
 
     def _word(self, word: str) -> bytes:
-        ids = b"".join([self._ids(piece) for piece in self._split(" " + word)])
-        return self._remember(self._words, word, ids)
+        return self._remember(self._words, word, self._whole(" " + word))
 
     def _piece(self, piece: str) -> bytes:
         return self._remember(self._pieces, piece, self._ids(piece))
