@@ -193,4 +193,4 @@ def _search_block(index: DataFrame, asked: DataFrame, k: int, id_type: str, quer
                     ids, scores = (np.concatenate(part) for part in zip(*found, strict=True))
                     yield pd.DataFrame({"query": [q for q, n in zip(names, sizes, strict=True) for _ in range(n)], "doc": ids, "score": scores})
 
-    return index.repartition(F.xxhash64("terms")).mapInPandas(run, f"query {query_type}, doc {id_type}, score double")
+    return index.mapInPandas(run, f"query {query_type}, doc {id_type}, score double")
