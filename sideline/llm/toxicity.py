@@ -22,7 +22,7 @@ from sideline.llm import crf
 from sideline.llm.samples import labelled_texts
 from sideline.llm.words import Block, WordHasher
 
-LABELLED_ROWS = 6000
+LABELLED_ROWS = 4000
 FIELD_ROWS = 1500
 PREFIXES = (4, 5, 6, 7)
 LEAST_DOCS = 4
