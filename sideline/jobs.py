@@ -7,6 +7,8 @@ collected; the caller decides where the result goes.
 
 from __future__ import annotations
 
+from hashlib import md5
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ from sideline.operators import team_games as tgo
 from sideline.plans import report, retrain
 from sideline.plans.game_data import GameData
 from sideline.plans.model_data import ModelData
-from sideline.session import new_run_dir
+from sideline.session import checkpoint_root, new_run_dir, path_exists
 from sideline.sinks.csv import export_csv
 from sideline.sinks.tables import write_table
 from sideline.sources import feed as fd
@@ -422,24 +424,37 @@ def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retrain.compare(ModelData(spark, tables_dir))[0]
 
 
+def _bundle_root(spark: SparkSession, tables_dir: str) -> str:
+    """Where the bundles trained on these tables are published."""
+    return f"{checkpoint_root(spark)}/home-win-bundles/{md5(tables_dir.encode(), usedforsecurity=False).hexdigest()}"
+
+
+def current_bundle(data: ModelData, tables_dir: str) -> hw.Bundle:
+    """The published bundle of these tables, trained first if there is none."""
+    root = _bundle_root(data.spark, tables_dir)
+    if not path_exists(data.spark, f"{root}/published"):
+        report_row = retrain.model_retrain(data, root).first()
+        if not report_row["success"]:
+            raise RuntimeError(report_row["message"])
+    return hw.published_bundle(data.spark, root)
+
+
 def model_retrain(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Retrain and publish a bundle below the checkpoint folder; the report row."""
-    return retrain.model_retrain(ModelData(spark, tables_dir), new_run_dir(spark, "bundles"))
+    """Retrain and publish a bundle below the checkpoint folder, where the scoring
+    jobs on the same tables find it; the report row."""
+    return retrain.model_retrain(ModelData(spark, tables_dir), _bundle_root(spark, tables_dir))
 
 
 def batch_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish a fresh bundle from the tables, then score every stored request."""
+    """Score every stored request with the published bundle."""
     data = ModelData(spark, tables_dir)
-    root = new_run_dir(spark, "bundles")
-    retrain.model_retrain(data, root).collect()
-    return retrain.batch_predict(data, hw.published_bundle(spark, root))
+    return retrain.batch_predict(data, current_bundle(data, tables_dir))
 
 
 def score_forecast_slate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every upcoming game with the published bundle."""
     data = ModelData(spark, tables_dir)
-    root = new_run_dir(spark, "bundles")
-    retrain.model_retrain(data, root).collect()
-    return retrain.score_forecast_slate(data, hw.published_bundle(spark, root))
+    return retrain.score_forecast_slate(data, current_bundle(data, tables_dir))
 
 
 # ---- betting models --------------------------------------------------------------

@@ -16,7 +16,8 @@ TRAIN_AFTER, TRAIN_LAST = 1979, 2012
 # Tree settings after the classic CART defaults of R's rpart: leaves of at least 7 rows, depth 30.
 TREE_MIN_LEAF = 7
 TREE_MAX_DEPTH = 30
-TREE_MIN_GAIN = 0.0
+# A split must gain a hundredth of the impurity of an even two-class root.
+TREE_MIN_GAIN = 0.01 * 0.5
 UNIT_LEVELS = ["strong", "weak"]
 KEY = ["league_id", "game_date", "team_home", "team_away"]
 LAGGED = ["home_avg_pts_for_lag16", "home_avg_pts_against_lag16", "away_avg_pts_for_lag16", "away_avg_pts_against_lag16"]

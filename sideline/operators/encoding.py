@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sideline.functions import lines
 from sideline.operators import games as g
+from sideline.session import materialize
 
 FEATURES = [
     "schedule_season", "schedule_week_num", "is_playoff", "game_month", "game_dow",
@@ -44,7 +45,9 @@ def number_sorted(values: DataFrame, col: str, out: str) -> DataFrame:
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mid"),
     )
-    pos = pos.withColumn("_row", F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33))
+    # Written once: a second evaluation could draw other range bounds, and rows
+    # and offsets would no longer fit together.
+    pos = materialize(pos.withColumn("_row", F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)), "numbered-values")
     sizes = pos.groupBy("_part").agg(F.count("*").alias("_n"))
     offsets = sizes.select(
         "_part",
@@ -189,7 +192,10 @@ def standardize_stats(train: DataFrame) -> DataFrame:
     """Train mean and population deviation of every feature (1 when 0)."""
     aggs = []
     for f in FEATURES:
-        aggs += [F.avg(F.col(f).cast("double")).alias(f"m_{f}"), F.stddev_pop(F.col(f).cast("double")).alias(f"s_{f}")]
+        value = F.col(f).cast("double")
+        # A constant feature's computed deviation may be a rounding error instead of 0.
+        spread = F.when(F.min(value) < F.max(value), F.stddev_pop(value)).otherwise(0.0)
+        aggs += [F.avg(value).alias(f"m_{f}"), spread.alias(f"s_{f}")]
     row = train.agg(*aggs)
     return row.select(F.inline(F.array(*[
         F.struct(

@@ -47,13 +47,14 @@ def rateable_games(played: DataFrame) -> DataFrame:
 
 
 def kept_games(settled: DataFrame) -> DataFrame:
-    """Rateable games minus those of a team id booked twice on one date.
+    """Rateable games minus those of a team id booked twice on one date, also
+    where the other game's opponent is unknown.
 
     The double-booking set is an aggregate of the games; the two anti joins
     are broadcast by the optimizer while it is small and shuffled otherwise.
     """
     games = rateable_games(settled)
-    bad = double_bookings(games).select("league_id", "team", "game_date")
+    bad = double_bookings(settled).select("league_id", "team", "game_date")
     for side in ("team_home_id", "team_away_id"):
         b = bad.withColumnRenamed("team", side)
         games = games.join(b, ["league_id", side, "game_date"], "left_anti")

@@ -117,13 +117,13 @@ settled AS (
 rateable AS (
     SELECT * FROM settled WHERE team_home_id IS NOT NULL AND team_away_id IS NOT NULL
 ),
-rateable_sides AS (
-    SELECT league_id, game_date, team_home, team_away, team_home_id AS team FROM rateable
+known_sides AS (
+    SELECT league_id, game_date, team_home, team_away, team_home_id AS team FROM settled WHERE team_home_id IS NOT NULL
     UNION ALL
-    SELECT league_id, game_date, team_home, team_away, team_away_id AS team FROM rateable
+    SELECT league_id, game_date, team_home, team_away, team_away_id AS team FROM settled WHERE team_away_id IS NOT NULL
 ),
 double_booked AS (
-    SELECT league_id, team, game_date FROM rateable_sides
+    SELECT league_id, team, game_date FROM known_sides
     GROUP BY league_id, team, game_date
     HAVING count(DISTINCT (team_home, team_away)) > 1
 ),
