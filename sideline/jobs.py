@@ -37,12 +37,17 @@ KEY = ["league_id", "game_date", "team_home", "team_away"]
 TEAM_KEY = ["league_id", "team", "game_date"]
 
 
+def _read_once(spark: SparkSession, tables_dir: str) -> GameData:
+    """The game pipeline for a job that reads each of its steps once."""
+    return GameData(spark, tables_dir, keep=False)
+
+
 # ---- ingestion and dimensions -------------------------------------------
 
 def current_games(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One typed current row per game, latest delivery wins, written as the
     current games table (partitioned by league)."""
-    table = GameData(spark, tables_dir).current.select(*fd.CURRENT_GAME_COLUMNS)
+    table = _read_once(spark, tables_dir).current.select(*fd.CURRENT_GAME_COLUMNS)
     return write_table(table, out_dir or new_run_dir(spark, "current_games"), ["league_id"])
 
 
@@ -65,7 +70,7 @@ def clean_stadium_dim(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def enriched_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Franchise ids, stadium type and text game id of every current game."""
-    return GameData(spark, tables_dir).enriched.select(
+    return _read_once(spark, tables_dir).enriched.select(
         *KEY, "team_home_id", "team_away_id", "stadium_type", "game_id"
     )
 
@@ -73,14 +78,14 @@ def enriched_games(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- game-level features and settlement ----------------------------------
 
 def game_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return g.with_results(GameData(spark, tables_dir).played).select(
+    return g.with_results(_read_once(spark, tables_dir).played).select(
         *KEY, "point_diff", "home_win", "tie", "winner_id", "loser_id",
         "home_result", "away_result", "home_win_credit", "away_win_credit",
     )
 
 
 def settle_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return g.with_totals(GameData(spark, tables_dir).played).select(
+    return g.with_totals(_read_once(spark, tables_dir).played).select(
         *KEY, "over_under_line", "score_total", "over_under_result", "over_credit"
     )
 
@@ -92,56 +97,56 @@ _SPREAD_COLUMNS = [
 
 
 def settle_spreads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return g.with_spread_settlement(GameData(spark, tables_dir).played).select(*KEY, *_SPREAD_COLUMNS)
+    return g.with_spread_settlement(_read_once(spark, tables_dir).played).select(*KEY, *_SPREAD_COLUMNS)
 
 
 def settle_spreads_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return g.with_spread_settlement_corrected(GameData(spark, tables_dir).played).select(*KEY, *_SPREAD_COLUMNS)
+    return g.with_spread_settlement_corrected(_read_once(spark, tables_dir).played).select(*KEY, *_SPREAD_COLUMNS)
 
 
 def line_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return g.with_line_categories(GameData(spark, tables_dir).enriched).select(
+    return g.with_line_categories(_read_once(spark, tables_dir).identified).select(
         *KEY, "spread_home", "spread_type", "spread_outlier", "total_outlier",
         "fav_implied_pts", "dog_implied_pts", "abs_spread",
     )
 
 
 def division_games(spark: SparkSession, tables_dir: str) -> DataFrame:
-    data = GameData(spark, tables_dir)
+    data = _read_once(spark, tables_dir)
     return g.with_divisions(data.current, data.team_dim).select(
         *KEY, "home_division", "away_division", "division_game", "division_game_by_era"
     )
 
 
 def game_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return g.with_calendar(GameData(spark, tables_dir).current).select(
+    return g.with_calendar(_read_once(spark, tables_dir).current).select(
         *KEY, "game_month", "game_dow", "day_label", "month_label", "is_sunday",
         "week_num", "first_week", "last_week",
     )
 
 
 def weather_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return g.with_weather_flags(GameData(spark, tables_dir).current).select(
+    return g.with_weather_flags(_read_once(spark, tables_dir).current).select(
         *KEY, "is_indoor", "is_rain", "is_snow", "weather_cold", "weather_wind_bad",
         "weather_rain", "weather_snow", "weather_fog",
     )
 
 
 def played_forecast_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return g.played_forecast_split(GameData(spark, tables_dir).current)
+    return g.played_forecast_split(_read_once(spark, tables_dir).current)
 
 
 def home_advantage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return g.home_advantage(GameData(spark, tables_dir).played)
+    return g.home_advantage(_read_once(spark, tables_dir).played)
 
 
 def home_advantage_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Home-win share and its rating-point equivalent per league and season."""
-    return g.home_advantage(GameData(spark, tables_dir).played, by=("league_id", "season"))
+    return g.home_advantage(_read_once(spark, tables_dir).played, by=("league_id", "season"))
 
 
 def dataset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return g.dataset_summary(GameData(spark, tables_dir).current)
+    return g.dataset_summary(_read_once(spark, tables_dir).current)
 
 
 # ---- team-games and form ---------------------------------------------------

@@ -2,9 +2,9 @@
 
 A rating depends on both teams' earlier games, so no window or per-team
 grouping computes it: each league is one sequential fold. Leagues are folded
-in parallel, one group per league, and a league's history is cut into date
-ranges folded in turn, so one group only ever holds one league's games of
-one range plus its ratings table. After each range the ratings table is
+in parallel. Spark sorts each league's games, and the fold reads them in
+batches, so it holds a league's ratings but never its games. A league's history
+is cut into date ranges folded in turn. After each range the ratings table is
 written to the run folder; a stopped run resumes from the last finished
 range and gives the same result.
 
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -32,19 +33,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ELO_START = 1000
 ELO_K = 100
-# Calendar years of games folded per step; bounds the size of one group.
+# Calendar years of games folded per step, after which a stopped run can resume.
 YEARS_PER_RANGE = 5
 
 RATED_COLUMNS = [
     "league_id", "game_date", "team_home", "team_away",
     "home_elo_pre", "away_elo_pre", "home_elo_post", "away_elo_post",
 ]
+_INPUT_COLUMNS = ["league_id", "game_date", "team_home", "team_away", "home", "away", "outcome", "team", "rating"]
 
 _FOLD_SCHEMA = (
-    "league_id long, kind string, game_date date, team_home string, team_away string, "
-    "team string, home_elo_pre int, away_elo_pre int, home_elo_post int, away_elo_post int, rating int"
+    "league_id long, game_date date, team_home string, team_away string, "
+    "home_elo_pre int, away_elo_pre int, home_elo_post int, away_elo_post int, team string, rating int"
 )
-_STATE_SCHEMA = "league_id long, team string, rating int"
 
 
 def expected_score(rating: float, opponent: float) -> float:
@@ -52,33 +53,39 @@ def expected_score(rating: float, opponent: float) -> float:
     return 0.5 * math.erfc(-(rating - opponent) / (200.0 * math.sqrt(2.0)) / math.sqrt(2.0))
 
 
-def fold_games(games: pd.DataFrame, state: pd.DataFrame, start: int = ELO_START, k: float = ELO_K) -> pd.DataFrame:
-    """Fold one league's games of one date range over its ratings table.
+def fold_sorted(batches: Iterable[pd.DataFrame], start: int = ELO_START, k: float = ELO_K) -> Iterator[pd.DataFrame]:
+    """Fold games over the ratings of their leagues, batch by batch.
 
-    ``games`` holds league_id, game_date, team_home, team_away, home, away
-    (team ids) and outcome (1, 0.5, 0 for the home side); ``state`` holds
-    league_id, team, rating. Returns game rows and the new ratings table.
+    Rows come league by league: first the league's ratings so far (team, rating; no
+    game date), then its games in order, with team ids home and away and outcome (1,
+    0.5 or 0 for the home side). Gives the rated games and, where a league ends, its
+    new ratings. Only one batch and one league's ratings are held at a time.
     """
-    ratings = dict(zip(state["team"], state["rating"].astype(int))) if len(state) else {}
-    league = games["league_id"].iloc[0] if len(games) else state["league_id"].iloc[0]
-    ordered = games.sort_values(["game_date", "team_home", "team_away"], kind="mergesort")
-    rows = []
-    for date, th, ta, h, a, s in zip(
-        ordered["game_date"], ordered["team_home"], ordered["team_away"],
-        ordered["home"], ordered["away"], ordered["outcome"],
-    ):
-        rh, ra = ratings.get(h, start), ratings.get(a, start)
-        shift = k * (s - expected_score(rh, ra))
-        new_h, new_a = int(round(rh + shift)), int(round(ra - shift))
-        ratings[h], ratings[a] = new_h, new_a
-        rows.append((league, "game", date, th, ta, None, rh, ra, new_h, new_a, None))
-    rows.extend((league, "state", None, None, None, team, None, None, None, None, r) for team, r in ratings.items())
-    columns = ["league_id", "kind", "game_date", "team_home", "team_away", "team",
-               "home_elo_pre", "away_elo_pre", "home_elo_post", "away_elo_post", "rating"]
-    out = pd.DataFrame.from_records(rows, columns=columns)
-    for c in ["home_elo_pre", "away_elo_pre", "home_elo_post", "away_elo_post", "rating"]:
-        out[c] = out[c].astype("Int32")
-    return out
+    league, ratings = None, {}
+
+    def state_rows():
+        return [(league, None, None, None, None, None, None, None, team, rating) for team, rating in ratings.items()]
+
+    for batch in batches:
+        rows = []
+        for of, date, home_name, away_name, h, a, s, team, rating in zip(*(batch[c] for c in _INPUT_COLUMNS)):
+            if of != league:
+                rows += state_rows()
+                league, ratings = of, {}
+            if isinstance(team, str):
+                ratings[team] = int(rating)
+                continue
+            rh, ra = ratings.get(h, start), ratings.get(a, start)
+            shift = k * (s - expected_score(rh, ra))
+            ratings[h], ratings[a] = int(round(rh + shift)), int(round(ra - shift))
+            rows.append((of, date, home_name, away_name, rh, ra, ratings[h], ratings[a], None, None))
+        yield _frame(rows)
+    yield _frame(state_rows())
+
+
+def _frame(rows: list[tuple]) -> pd.DataFrame:
+    out = pd.DataFrame.from_records(rows, columns=[*RATED_COLUMNS, "team", "rating"])
+    return out.astype({"league_id": "Int64"} | dict.fromkeys([*RATED_COLUMNS[4:], "rating"], "Int32"))
 
 
 def elo_inputs(rateable: DataFrame, years_per_range: int = YEARS_PER_RANGE) -> DataFrame:
@@ -115,21 +122,24 @@ def elo_ratings(
     inputs = spark.read.parquet(inputs_path)
     ranges = sorted(r["date_range"] for r in inputs.select("date_range").distinct().collect())
 
-    def fold(games: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
-        return fold_games(games, state, start, k)
+    def fold(batches):
+        return fold_sorted(batches, start, k)
 
     previous = None
     for step in ranges:
         out_path = f"{run}/ratings/date_range={step}"
         if not path_exists(spark, f"{out_path}/_SUCCESS"):
-            games = inputs.filter(F.col("date_range") == step).drop("date_range")
+            rows = inputs.filter(F.col("date_range") == step).drop("date_range")
             if previous is None:
-                state = spark.createDataFrame([], _STATE_SCHEMA)
+                rows = rows.withColumns({"team": F.lit(None).cast("string"), "rating": F.lit(None).cast("int")})
             else:
-                state = spark.read.parquet(previous).filter(F.col("kind") == "state").select(
-                    "league_id", "team", "rating"
-                )
-            folded = games.groupBy("league_id").cogroup(state.groupBy("league_id")).applyInPandas(fold, _FOLD_SCHEMA)
+                state = spark.read.parquet(previous).filter(F.col("team").isNotNull())
+                rows = rows.unionByName(state.select("league_id", "team", "rating"), allowMissingColumns=True)
+            # Ratings have no date, so they sort before their league's games.
+            ordered = rows.select(*_INPUT_COLUMNS).repartition("league_id").sortWithinPartitions(
+                "league_id", "game_date", "team_home", "team_away"
+            )
+            folded = ordered.mapInPandas(fold, _FOLD_SCHEMA)
             folded.write.mode("overwrite").parquet(out_path)
         previous = out_path
     if previous is None:
@@ -137,4 +147,4 @@ def elo_ratings(
             ["league_id long", "game_date date", "team_home string", "team_away string"]
             + [f"{c} int" for c in RATED_COLUMNS[4:]]
         ))
-    return spark.read.parquet(f"{run}/ratings").filter(F.col("kind") == "game").select(*RATED_COLUMNS)
+    return spark.read.parquet(f"{run}/ratings").filter(F.col("team").isNull()).select(*RATED_COLUMNS)

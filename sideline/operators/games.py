@@ -33,18 +33,22 @@ def game_id(date: Column, away_id: Column, home_id: Column) -> Column:
     return F.replace(F.concat(F.date_format(date, "yyyyMMdd"), away_id, home_id), F.lit("-"), F.lit(""))
 
 
-def enrich_games(current: DataFrame, team_dim: DataFrame, stadium_dim: DataFrame) -> DataFrame:
-    """Current games plus franchise ids, stadium type and the text game id."""
+def identify_games(current: DataFrame, team_dim: DataFrame) -> DataFrame:
+    """Current games plus franchise ids and the text game id."""
     games = attach_team_columns(current, team_lookup(team_dim), {"team_id": "team_id"})
     games = games.withColumnRenamed("home_team_id", "team_home_id").withColumnRenamed(
         "away_team_id", "team_away_id"
     )
     games = games.drop("_home_matched", "_away_matched")
-    stadiums = stadium_lookup(stadium_dim).withColumnRenamed("stadium_name", "_st_name")
-    games = games.join(stadiums, games["stadium"] == stadiums["_st_name"], "left").drop("_st_name")
     return games.withColumn("game_id", game_id(F.col("game_date"), F.col("team_away_id"), F.col("team_home_id")))
 
 
+def with_stadium_type(games: DataFrame, stadium_dim: DataFrame) -> DataFrame:
+    """Games plus the type of their stadium."""
+    stadiums = stadium_lookup(stadium_dim).withColumnRenamed("stadium_name", "_st_name")
+    return games.join(stadiums, games["stadium"] == stadiums["_st_name"], "left").drop("_st_name")
+
+
 def played_games(enriched: DataFrame, cutoff: dt.date | str | None = None) -> DataFrame:
     """Games dated before the cutoff with both scores present."""
     return enriched.filter(

@@ -1,6 +1,6 @@
 """The shared game pipeline, built lazily from the delivered tables.
 
-raw deliveries -> current games -> enriched games -> played / forecast
+raw deliveries -> current games -> identified games -> played / forecast
 -> settled -> kept (no double bookings) -> rated (Elo) -> team-games
 -> team form -> latest team state -> pick games.
 
@@ -39,11 +39,19 @@ class GameData:
         tables_dir: str,
         cutoff: dt.date | str | None = None,
         elo_run_dir: str | None = None,
+        keep: bool = True,
     ):
+        """``keep`` holds the steps that several later ones read in memory, spilling to
+        disk. Without it, for jobs that read each step once, Catalyst plans from the
+        scan to the result and prunes columns and rows all the way."""
         self.spark = spark
         self.tables_dir = tables_dir
         self.cutoff = cutoff
         self.elo_run_dir = elo_run_dir
+        self.keep = keep
+
+    def _kept(self, rows: DataFrame) -> DataFrame:
+        return rows.persist(StorageLevel.MEMORY_AND_DISK) if self.keep else rows
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -62,22 +70,24 @@ class GameData:
 
     @cached_property
     def current(self) -> DataFrame:
-        """Current games, kept in memory (spilling to disk) because nearly every
-        later step reads them, often several times in one job."""
-        return current_games(self.feed).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._kept(current_games(self.feed))
+
+    @cached_property
+    def identified(self) -> DataFrame:
+        """Games with franchise ids: played, forecast and the rating inputs all read them."""
+        return self._kept(g.identify_games(self.current, self.team_dim))
 
     @cached_property
     def enriched(self) -> DataFrame:
-        """Enriched games, kept: played, forecast and the rating inputs all read them."""
-        return g.enrich_games(self.current, self.team_dim, self.stadium_dim).persist(StorageLevel.MEMORY_AND_DISK)
+        return g.with_stadium_type(self.identified, self.stadium_dim)
 
     @cached_property
     def played(self) -> DataFrame:
-        return g.played_games(self.enriched, self.cutoff)
+        return g.played_games(self.identified, self.cutoff)
 
     @cached_property
     def forecast(self) -> DataFrame:
-        return g.forecast_games(self.enriched, self.cutoff)
+        return g.forecast_games(self.identified, self.cutoff)
 
     @cached_property
     def settled(self) -> DataFrame:
@@ -110,9 +120,9 @@ class GameData:
 
     @cached_property
     def form(self) -> DataFrame:
-        """Every team window per team-game. Kept in memory (spilling to disk):
-        the picks read it twice, for the game pairs and the latest state."""
-        return team_form(self.team_games).persist(StorageLevel.MEMORY_AND_DISK)
+        """Every team window per team-game. The picks read it twice, for the game
+        pairs and the latest state."""
+        return self._kept(team_form(self.team_games))
 
     @cached_property
     def team_state(self) -> DataFrame:

@@ -9,9 +9,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     """Write ``df`` as a Parquet table at ``path`` (replacing it) and return the
     table as read back."""
     if partition_by:
-        # Cluster rows by the partition columns first, so each task writes
-        # whole partitions instead of every task writing a file to each.
-        writer = df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by)
+        # Bring the rows of a partition together, so that few files are written to
+        # each; adaptive execution splits a large partition between several tasks.
+        writer = df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
     else:
         writer = df.write.mode("overwrite")
     writer.parquet(path)

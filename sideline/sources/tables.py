@@ -1,12 +1,14 @@
 """Declared schemas of the delivered tables and a reader that binds by name.
 
-Parquet columns are matched to the declared schema by name, so the column
-order of a delivery never matters; a missing column reads as null.
+Tables are delivered as Parquet or as headered CSV. Columns are matched to the
+declared schema by name, so the column order of a delivery never matters; a
+missing column reads as null.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     IntegerType,
@@ -17,6 +19,11 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from sideline.session import path_exists
+
+# How delivered CSV files write a missing value, besides leaving it empty.
+CSV_NULL = "NA"
+
 
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
@@ -89,6 +96,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Headered CSV, one file or a folder of files with the same header, as the table
+    ``name``. A value that its column's type cannot hold reads as null."""
+    rows = spark.read.option("header", True).option("nullValue", CSV_NULL).csv(path)
+    return rows.select(*[
+        (F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in rows.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in SCHEMAS[name]
+    ])
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one delivered table with its declared schema, binding columns by name."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    """One delivered table with its declared schema: ``name``.parquet in the folder,
+    or ``name``.csv where only that exists."""
+    path, text_path = table_path(tables_dir, name), f"{tables_dir.rstrip('/')}/{name}.csv"
+    if not path_exists(spark, path) and path_exists(spark, text_path):
+        return read_csv_table(spark, text_path, name)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)

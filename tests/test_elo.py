@@ -3,12 +3,13 @@
 import math
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from sideline.operators import elo
 from sideline.operators.team_games import rateable_games
 from sideline.plans.game_data import GameData
-from sideline.session import checkpoint_root
+from sideline.session import checkpoint_root, path_exists
 
 
 def brute_force(games):
@@ -40,13 +41,25 @@ def test_matches_sequential_fold_and_resumes(spark, small_tables):
     assert abs(zero_sum) <= got.count()
 
 
-def test_resume_after_partial_run(spark, small_tables):
-    """A run stopped after some ranges finishes the rest with the same ratings."""
-    data = GameData(spark, small_tables)
-    rateable = rateable_games(data.played)
+def test_resume_after_partial_run(spark, small_tables, monkeypatch):
+    """A run stopped after some ranges folds only the rest, with the same ratings."""
+    rateable = rateable_games(GameData(spark, small_tables).played)
     full = {tuple(r) for r in elo.elo_ratings(rateable, years_per_range=4).collect()}
     run = f"{checkpoint_root(spark)}/elo-partial-{uuid.uuid4().hex[:8]}"
-    early = rateable.filter(F.year("game_date") < 2008)
-    elo.elo_ratings(early, run_dir=run, years_per_range=4)
-    resumed = {tuple(r) for r in elo.elo_ratings(rateable, run_dir=f"{run}-fresh", years_per_range=4).collect()}
-    assert resumed == full
+
+    def stop_at_third_range(session, path):
+        if len({p.split("date_range=")[1] for p in asked + [path] if "date_range=" in p}) > 2:
+            raise RuntimeError("stopped")
+        asked.append(path)
+        return path_exists(session, path)
+
+    asked = []
+    with monkeypatch.context() as stopping:
+        stopping.setattr(elo, "path_exists", stop_at_third_range)
+        with pytest.raises(RuntimeError, match="stopped"):
+            elo.elo_ratings(rateable, run_dir=run, years_per_range=4)
+
+    finished = set(spark.read.parquet(f"{run}/ratings").inputFiles())
+    resumed = elo.elo_ratings(rateable, run_dir=run, years_per_range=4)
+    assert {tuple(r) for r in resumed.collect()} == full
+    assert finished < set(spark.read.parquet(f"{run}/ratings").inputFiles())

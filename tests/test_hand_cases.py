@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sideline.functions import calendar, lines, text
 from sideline.operators import encoding, form, games, picks
-from sideline.operators.elo import fold_games
+from sideline.operators.elo import fold_sorted
 
 D = dt.date
 
@@ -42,18 +42,21 @@ def test_spread_settlement_original_and_corrected(spark):
 def test_elo_fold_worked_example():
     import pandas as pd
 
-    g = pd.DataFrame({
-        "league_id": [1, 1, 1],
-        "game_date": [D(2000, 9, 1), D(2000, 9, 8), D(2000, 9, 15)],
-        "team_home": ["A", "A", "A"], "team_away": ["B", "B", "B"],
-        "home": ["A", "A", "A"], "away": ["B", "B", "B"],
-        "outcome": [1.0, 0.0, 0.5],
+    games = pd.DataFrame({
+        "league_id": [1, 1, 1, 2],
+        "game_date": [D(2000, 9, 1), D(2000, 9, 8), D(2000, 9, 15), D(2000, 9, 1)],
+        "team_home": "A", "team_away": "B", "home": "A", "away": "B",
+        "outcome": [1.0, 0.0, 0.5, 1.0], "team": None, "rating": None,
     })
-    out = fold_games(g, pd.DataFrame({"league_id": [], "team": [], "rating": []}))
-    played = out[out["kind"] == "game"]
-    assert list(played["home_elo_post"]) == [1050, 986, 990]
-    assert list(played["away_elo_post"]) == [950, 1014, 1010]
-    assert list(played["home_elo_pre"]) == [1000, 1050, 986]
+    # Batch borders fall within and between leagues.
+    out = pd.concat(fold_sorted([games[:2], games[2:3], games[3:]]))
+    played = out[out["team"].isna()]
+    assert list(played["home_elo_post"]) == [1050, 986, 990, 1050]
+    assert list(played["away_elo_post"]) == [950, 1014, 1010, 950]
+    assert list(played["home_elo_pre"]) == [1000, 1050, 986, 1000]
+    state = out[out["team"].notna()]
+    assert list(zip(state["league_id"], state["team"], state["rating"])) == [
+        (1, "A", 990), (1, "B", 1010), (2, "A", 1050), (2, "B", 950)]
 
 
 def test_win_probability_with_home_advantage(spark):
