@@ -28,6 +28,8 @@ PREFIXES = (4, 5, 6, 7)
 LEAST_DOCS = 4
 PURITY = 0.97
 SPAN_CHANCE = 0.5
+# Code points judged at once: bounds the memory that a batch of texts needs.
+JUDGED_TOGETHER = 1 << 22
 _SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
 
 
@@ -120,6 +122,14 @@ def judge(model: ToxicityModel, texts: list[str | None]) -> tuple[np.ndarray, li
     return scores, spans
 
 
+def _runs(texts: list[str | None]) -> list[np.ndarray]:
+    """Places of the texts in runs of about ``JUDGED_TOGETHER`` code points. Texts of
+    like length go together, as a run takes as many steps as its longest has words."""
+    lengths = np.array([len(text or "") + 1 for text in texts], dtype=np.int64)
+    order = np.argsort(lengths, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(np.cumsum(lengths[order]) // JUDGED_TOGETHER)) + 1)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = LABELLED_ROWS) -> ToxicityModel:
     """Fit on at most ``rows`` labelled documents, drawn by a hash of their ids."""
     sample = labelled_texts(docs, labels, label, rows).orderBy(F.xxhash64("text")).collect()
@@ -131,9 +141,14 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     text. Null and empty texts have no spans and the score of a text without
     any toxic word."""
     @F.pandas_udf("score double, spans array<struct<start int, end int>>")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def judged(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            scores, spans = judge(model, list(texts))
-            yield pd.DataFrame({"score": scores, "spans": [[{"start": a, "end": b} for a, b in found] for found in spans]})
-
-    return run(text)
+            texts = list(texts)
+            scores, spans = np.zeros(len(texts)), [[]] * len(texts)
+            for run in _runs(texts):
+                scores[run], found = judge(model, [texts[i] for i in run])
+                for i, places in zip(run, found, strict=True):
+                    spans[i] = [{"start": a, "end": b} for a, b in places]
+            yield pd.DataFrame({"score": scores, "spans": spans})
+
+    return judged(text)

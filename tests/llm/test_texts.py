@@ -181,3 +181,12 @@ def test_quality_of_held_out_documents(spark):
     assert np.mean([(r.score >= 0.7) == r.quality for r in scored]) > 0.95
     blank = quality.quality_score(F.col("text"), quality.fit_quality(docs, train.limit(0)))
     assert docs.limit(3).select(blank).distinct().collect() == [(0.5,)]
+
+
+def test_texts_judged_in_runs_keep_their_places(monkeypatch):
+    monkeypatch.setattr(toxicity, "JUDGED_TOGETHER", 50)
+    texts = ["a" * n for n in (30, 0, 120, 5, 49)] + [None]
+    runs = toxicity._runs(texts)
+    assert len(runs) > 1
+    assert sorted(i for run in runs for i in run) == list(range(len(texts)))
+    assert [run.tolist() for run in toxicity._runs([])] == [[]]
