@@ -17,6 +17,8 @@ PLAYOFF_WEEKS = {
 
 # The week every regular season ends in, as the report counts it.
 LAST_REGULAR_WEEK = 17
+# Seasons whose regular schedule ended in another week.
+LAST_WEEK_OF_SEASON = {1987: 16, 1993: 18, 1999: 18}
 
 
 def week_number(week: Column) -> Column:
@@ -27,6 +29,19 @@ def week_number(week: Column) -> Column:
     return F.coalesce(digits, rounds[week], F.lit(0)).cast("int")
 
 
+def numbered_week(week: Column) -> Column:
+    """The number of a digits-only week; null for playoff rounds and anything else."""
+    return F.when(week.rlike(r"\A[0-9]+\z"), week.try_cast("int"))
+
+
+def last_week_of_season(season: Column) -> Column:
+    """The number of the week in which the season's regular schedule ended."""
+    last = F.lit(LAST_REGULAR_WEEK)
+    for year, week in LAST_WEEK_OF_SEASON.items():
+        last = F.when(season == year, week).otherwise(last)
+    return last
+
+
 def game_month(date: Column) -> Column:
     return F.month(date)
 

@@ -21,7 +21,7 @@ TOTAL_OVER_BANDS = [(50, "Over 2sd"), (46, "Over 1sd")]
 COVER, PUSH, NO_COVER = "Cover", "Push", "Did Not Cover"
 
 
-def _zero_clean(x: Column) -> Column:
+def zero_clean(x: Column) -> Column:
     """Negative zero printed and compared as 0."""
     return F.when(x == 0, F.lit(0.0)).otherwise(x)
 
@@ -42,11 +42,11 @@ def has_line(favorite_id: Column, spread: Column) -> Column:
 def spread_home(favorite_id: Column, spread: Column, home_id: Column) -> Column:
     """The home side's spread: ``s`` when home is the favorite side, else ``-s``."""
     value = F.when(home_is_favorite(favorite_id, home_id), spread).otherwise(-spread)
-    return F.when(has_line(favorite_id, spread), _zero_clean(value))
+    return F.when(has_line(favorite_id, spread), zero_clean(value))
 
 
 def spread_away(spread_home_col: Column) -> Column:
-    return _zero_clean(-spread_home_col)
+    return zero_clean(-spread_home_col)
 
 
 def spread_type(spread_home_col: Column) -> Column:

@@ -21,10 +21,11 @@ from sideline.operators import form as fo
 from sideline.operators import games as g
 from sideline.operators import picks as p
 from sideline.operators import requests as rq
+from sideline.operators import reviews as rv
 from sideline.operators import standings as st
 from sideline.operators import team_games as tgo
 from sideline.plans import report, retrain
-from sideline.plans.game_data import GameData
+from sideline.plans.game_data import GameData, GameHistoryData
 from sideline.plans.model_data import ModelData
 from sideline.session import checkpoint_root, new_run_dir, path_exists
 from sideline.sinks.csv import export_csv
@@ -51,6 +52,14 @@ def current_games(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return write_table(table, out_dir or new_run_dir(spark, "current_games"), ["league_id"])
 
 
+def game_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archived seasons and later deliveries as one games table (partitioned by league),
+    with each season's first and last week flagged."""
+    data = _read_once(spark, tables_dir)
+    table = fd.game_history(data.table("game_archive"), data.feed)
+    return write_table(table, out_dir or new_run_dir(spark, "game_history"), ["league_id"])
+
+
 def rejected_game_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered rows with an unusable date, unchanged, with the reason."""
     return fd.rejected_game_rows(read_table(spark, tables_dir, "game_feed"))
@@ -336,6 +345,36 @@ def pick_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return p.pick_backtest(picks.join(corrected, KEY, "inner"))
 
 
+# ---- reviews of ratings and lines -----------------------------------------------
+
+def elo_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted against observed home-win rates, per league and band of probability."""
+    return rv.elo_calibration(p.elo_by_side(g.with_results(GameData(spark, tables_dir).rated_played)))
+
+
+def rating_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and spread of team ratings at each season's end, per league."""
+    return rv.rating_drift(GameData(spark, tables_dir).rated_played)
+
+
+def line_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each game's first and last delivered spread and total, and how far they moved."""
+    data = _read_once(spark, tables_dir)
+    return rv.line_movement(fd.line_versions(data.feed), data.team_dim)
+
+
+def line_category_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often home sides cover and totals go over, per league and kind of line."""
+    games = g.with_totals(g.with_line_categories(_read_once(spark, tables_dir).played))
+    return rv.line_category_results(g.with_spread_settlement_corrected(games))
+
+
+def projected_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each team's wins so far plus the expected wins of its upcoming games."""
+    data = GameData(spark, tables_dir)
+    return rv.projected_standings(data.forecast, data.team_state, data.team_games)
+
+
 # ---- encoding and the feature matrix ---------------------------------------
 
 def team_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -485,6 +524,15 @@ def cover_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bet.cover_tree(_fitting_rows(spark, tables_dir))[1]
 
 
+def betting_tree_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How both trees, trained on the seasons from 1980 to 2012, classify the later ones."""
+    rows = _betting_rows(GameHistoryData(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    totals = bet.confusion_counts(bet.total_tree(rows)[1], "over_under_result", ["Over", "Under"])
+    covers = bet.confusion_counts(bet.cover_tree(rows)[1], "favorite_result", ["Cover", "Did Not Cover", "Push"])
+    models = totals.withColumn("model", F.lit("total_tree")).unionByName(covers.withColumn("model", F.lit("cover_tree")))
+    return models.select("model", "actual", "predicted", "games", "accuracy")
+
+
 def margin_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bet.margin_regression(_fitting_rows(spark, tables_dir))[2]
 

@@ -8,7 +8,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import Imputer, IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Seasons: train is after FIRST and up to LAST, test is after LAST.
@@ -156,3 +156,17 @@ def regression_summary(model, names: list[str]) -> list[tuple]:
             (m, "p_value", term, float(p), None),
         ]
     return rows
+
+
+def confusion_counts(predictions: DataFrame, label: str, classes: list[str]) -> DataFrame:
+    """Games per actual and predicted class, zero counts included, and the share of
+    games predicted right (null without any). Games without an actual class don't count."""
+    every = predictions.sparkSession.range(1).select(
+        F.explode(F.array(*map(F.lit, classes))).alias("actual"), F.lit(0).alias("n")
+    ).select("actual", F.explode(F.array(*map(F.lit, classes))).alias("predicted"), "n")
+    found = predictions.filter(F.col(label).isNotNull()).select(F.col(label).alias("actual"), "predicted", F.lit(1).alias("n"))
+    counts = found.unionByName(every).groupBy("actual", "predicted").agg(F.sum("n").alias("games"))
+    # One row per pair of classes, so the window holds a handful of rows.
+    whole = Window.partitionBy()
+    right = F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("games"))).over(whole)
+    return counts.select("*", F.try_divide(right, F.sum("games").over(whole)).alias("accuracy"))

@@ -24,7 +24,7 @@ from sideline.functions.normal import win_probability
 from sideline.operators import picks as p
 from sideline.operators import team_games as tgo
 from sideline.operators.form import team_form
-from sideline.sources.feed import current_games
+from sideline.sources.feed import CURRENT_GAME_COLUMNS, current_games, game_history
 from sideline.sources.tables import read_table
 
 KEY = ["league_id", "game_date", "team_home", "team_away"]
@@ -157,3 +157,11 @@ class GameData:
         """Played and forecast games with every pick."""
         games = self.played_picks.unionByName(self.forecast_picks, allowMissingColumns=True)
         return p.form_total(p.total_pick(p.spread_pick(p.winner_pick(games))))
+
+
+class GameHistoryData(GameData):
+    """The same pipeline over the archived seasons and the later deliveries together."""
+
+    @cached_property
+    def current(self) -> DataFrame:
+        return self._kept(game_history(self.table("game_archive"), self.feed).select(*CURRENT_GAME_COLUMNS))

@@ -2,17 +2,18 @@
 
 A game arrives in versions (schedule, result, late backfill, correction) and
 sometimes as exact repeats. The current version of a game key is the usable
-row delivered last. Picking it is one hash aggregation with partial
-aggregation before the shuffle, so repeats collapse map-side and no game key
-needs its versions sorted.
+row delivered last. Picking it is one aggregation with partial aggregation
+before the shuffle, so a game's versions in one partition collapse to one row first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sideline.functions.calendar import last_week_of_season, numbered_week
 from sideline.functions.text import blank_to_null, decimal_number, is_usable_date, parse_game_date
+from sideline.sources.tables import read_csv_table
 
 GAME_KEY = ["league_id", "game_date", "team_home", "team_away"]
 
@@ -90,3 +91,53 @@ def current_games(feed: DataFrame) -> DataFrame:
     """One typed row per game key from raw deliveries; unusable dates are left out
     (see rejected_game_rows)."""
     return type_current_rows(latest_versions(usable_game_rows(feed)))
+
+
+def game_history(archive: DataFrame, feed: DataFrame) -> DataFrame:
+    """Current games of the archived and the later deliveries together, with flags for
+    the first and last numbered week of the season.
+
+    The row delivered last wins, whichever table holds it; between rows delivered at
+    the same moment, that of ``feed``. Playoff rounds are never a first or last week.
+    """
+    rows = usable_game_rows(archive).withColumn("_later", F.lit(False)).unionByName(
+        usable_game_rows(feed).withColumn("_later", F.lit(True))
+    )
+    rows = rows.withColumn("_order", F.struct("_order.delivered_at", "_later", "_order"))
+    week = numbered_week(F.col("week"))
+    return type_current_rows(latest_versions(rows)).select(
+        *CURRENT_GAME_COLUMNS,
+        F.coalesce(week == 1, F.lit(False)).alias("first_week"),
+        F.coalesce(week == last_week_of_season(F.col("season")), F.lit(False)).alias("last_week"),
+    )
+
+
+def line_versions(feed: DataFrame) -> DataFrame:
+    """Per game key, the first and last delivered line: favorite and spread together
+    (``spread_first``, ``spread_last``) and total (``total_first``, ``total_last``).
+
+    Every delivered version counts, not only the current one. Versions are ordered as
+    for the current game; those without a spread or total are passed over for it.
+    """
+    favorite, spread = blank_to_null(F.col("team_favorite_id")), decimal_number(F.col("spread_favorite"))
+    rows = usable_game_rows(feed).select(
+        *GAME_KEY, "_order",
+        F.when(favorite.isNotNull() & spread.isNotNull(), F.struct(favorite.alias("favorite"), spread.alias("spread"))).alias("spread"),
+        decimal_number(F.col("over_under_line")).alias("total"),
+    )
+    picked = []
+    for line in ("spread", "total"):
+        order = F.when(F.col(line).isNotNull(), F.col("_order"))
+        picked += [F.min_by(line, order).alias(f"{line}_first"), F.max_by(line, order).alias(f"{line}_last")]
+    return rows.groupBy(*GAME_KEY).agg(*picked)
+
+
+def current_games_from_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Current games from a landing folder of headered CSV deliveries.
+
+    Every text is content, 'NA' too. An empty value is empty text in the columns that
+    every delivered row fills.
+    """
+    feed = read_csv_table(spark, folder, "game_feed", null_text="")
+    filled = ["schedule_date", "schedule_week", "team_home", "team_away", "source_file"]
+    return current_games(feed.fillna("", filled))

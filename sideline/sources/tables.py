@@ -7,6 +7,10 @@ missing column reads as null.
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -84,6 +88,7 @@ PREDICT_REQUESTS = _schema(("request_id", L), ("received_at", T), ("body", S))
 
 SCHEMAS = {
     "game_feed": GAME_FEED,
+    "game_archive": GAME_FEED,
     "team_dim": TEAM_DIM,
     "stadium_dim": STADIUM_DIM,
     "team_sites": TEAM_SITES,
@@ -96,14 +101,39 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Headered CSV, one file or a folder of files with the same header, as the table
-    ``name``. A value that its column's type cannot hold reads as null."""
-    rows = spark.read.option("header", True).option("nullValue", CSV_NULL).csv(path)
-    return rows.select(*[
-        (F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in rows.columns else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in SCHEMAS[name]
-    ])
+def _files_by_header(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
+    """Each header among the CSV files at ``path``, with the files that have it."""
+    lines = spark.read.option("pathGlobFilter", "*.csv*").option("recursiveFileLookup", True).text(path)
+    # Line numbers rise within a file's first block, so its least one is the header.
+    first = lines.select(
+        "value", F.monotonically_increasing_id().alias("at"),
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+    ).filter("block = 0").groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    found = first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).collect()
+    return [(next(csv.reader([r["header"].lstrip("\ufeff")])), [unquote(f) for f in r["files"]]) for r in found]
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str, null_text: str = CSV_NULL) -> DataFrame:
+    """Headered CSV, one file or a folder of files, as the table ``name``.
+
+    Columns are found by each file's own header, so files may order them differently.
+    Quotes within a quoted value are doubled. Text is kept as it is, but ``null_text``
+    and an empty unquoted value read as null; so does a value that its column's type
+    cannot hold. Raises FileNotFoundError when there is no CSV file.
+    """
+    parts = []
+    for header, files in _files_by_header(spark, path):
+        rows = spark.read.schema(StructType([StructField(c, S) for c in header])).csv(
+            files, header=True, multiLine=True, escape='"', enforceSchema=True
+        )
+        parts.append(rows.select(*[
+            (F.nullif(F.col(f"`{f.name}`"), F.lit(null_text)).try_cast(f.dataType) if f.name in header
+             else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in SCHEMAS[name]
+        ]))
+    if not parts:
+        raise FileNotFoundError(f"no CSV file in {path}")
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
