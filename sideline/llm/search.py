@@ -22,11 +22,11 @@ from sideline.llm.words import WordHasher
 from sideline.session import materialize
 
 K1, B = 1.2, 0.75
-SHARD_POSTINGS = 4_000_000
+SHARD_POSTINGS = 1_000_000
 BLOCK_DOCS = 64
 QUERY_TERMS = 4_000_000
 _SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
-_PARTS = {"terms": np.uint64, "entries": np.int64, "blocks": np.int32, "tops": np.float32, "posts": np.int64, "docs": np.int32, "impacts": np.float32}
+_PARTS = {"terms": np.uint64, "entries": np.int32, "blocks": np.int32, "tops": np.float32, "posts": np.int32, "docs": np.int32, "impacts": np.float32}
 
 
 def _counted(texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -66,30 +66,33 @@ def build_index(docs: DataFrame, mean_length: float, id_col: str = "doc_id", tex
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, found, size = [], [], 0
+        ids, leads, found, size = [], [], [], 0
         for frame in frames:
-            for doc, counted in zip(frame["id"], _counted(frame["text"]), strict=True):
+            for doc, (terms, counts) in zip(frame["id"], _counted(frame["text"]), strict=True):
                 ids.append(doc)
-                found.append(counted)
-                size += len(counted[0])
+                leads.append(terms[counts.argmax()] if len(terms) else 0)
+                found.append((terms, _impacts(counts, mean_length)))
+                size += len(terms)
                 if size >= SHARD_POSTINGS:
-                    yield pd.DataFrame([_shard(ids, found, mean_length)])
-                    ids, found, size = [], [], 0
+                    yield pd.DataFrame([_shard(ids, leads, found)])
+                    ids, leads, found, size = [], [], [], 0
         if ids:
-            yield pd.DataFrame([_shard(ids, found, mean_length)])
+            yield pd.DataFrame([_shard(ids, leads, found)])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     return rows.mapInPandas(run, f"ids array<{id_type}>, " + ", ".join(f"{name} binary" for name in _PARTS))
 
 
-def _shard(ids: list, found: list, mean_length: float) -> dict:
-    lead = np.array([t[n.argmax()] if len(t) else 0 for t, n in found], dtype=np.uint64)
-    order = np.argsort(lead, kind="stable")
+def _impacts(counts: np.ndarray, mean_length: float) -> np.ndarray:
+    """What each term of one document adds to a score, before the term's weight."""
+    return (counts * (K1 + 1) / (counts + K1 * (1 - B + B * counts.sum() / mean_length))).astype(np.float32)
+
+
+def _shard(ids: list, leads: list, found: list[tuple[np.ndarray, np.ndarray]]) -> dict:
+    order = np.argsort(np.array(leads, dtype=np.uint64), kind="stable")
     found = [found[i] for i in order]
-    lengths = np.array([n.sum() for _, n in found], dtype=np.float64)
     doc = np.repeat(np.arange(len(found), dtype=np.int32), [len(t) for t, _ in found])
-    term, count = (np.concatenate(part) for part in zip(*found, strict=True))
-    impact = (count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[doc] / mean_length))).astype(np.float32)
+    term, impact = (np.concatenate(part) for part in zip(*found, strict=True))
     by_term = np.argsort(term, kind="stable")
     term, doc, impact = term[by_term], doc[by_term], impact[by_term]
     block = doc // BLOCK_DOCS
