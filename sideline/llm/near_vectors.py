@@ -5,9 +5,11 @@ vectors see the pivots in nearly the same order, so each vector is posted in the
 lists of its first ``POSTED`` pivots, and two vectors of a list are compared only
 if they share ``SHARED`` of them. Equal vectors go through the index once.
 
-The pivots are a fixed number of vectors drawn by a hash of their ids. Every
-vector is indexed. On random unit vectors with planted neighbours the index finds
-more than 99 % of the links at a cosine of 0.98.
+The pivots are vectors drawn by a hash of their ids, none close to another. Close
+pivots are seen in an order that is mostly noise, so a large group of near copies
+would lose links if it supplied many of them. Every vector is indexed. On random
+unit vectors with planted neighbours, and on groups of near copies holding a third
+of the rows, the index finds more than 99 % of the links at a cosine of 0.98.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from sideline.llm.groups import block_pairs, map_block_pairs, stars
 from sideline.session import materialize
 
 PIVOTS = 128
+CANDIDATES = 16 * PIVOTS
 POSTED = 8
 SHARED = 2
 BLOCK = 1024
@@ -52,7 +55,7 @@ def near_vectors(
     classes = rows.where("usable and node is not null").groupBy("label", "vector")
     classes = materialize(classes.agg(F.min("node").alias("node"), F.count("*").alias("copies")), "vector-classes")
 
-    posts = _posted(classes, _pivots(classes), node_type)
+    posts = _posted(classes, _pivots(classes, cosine), node_type)
     found = materialize(map_block_pairs(block_pairs(posts, BLOCK), _compare(cosine), f"node {node_type}, root {node_type}, links long"), "vector-links")
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(found.select("node", "root"))
@@ -68,13 +71,27 @@ def near_vectors(
     )
 
 
-def _pivots(classes: DataFrame) -> dict[int, np.ndarray]:
-    """At most ``PIVOTS`` unit vectors, by their length."""
-    drawn = classes.orderBy(F.xxhash64("node", "label"), "node").limit(PIVOTS).select("vector").collect()
+def _pivots(classes: DataFrame, cosine: float) -> dict[int, np.ndarray]:
+    """At most ``PIVOTS`` unit vectors for each length among about ``CANDIDATES``
+    drawn vectors."""
+    draw = F.xxhash64("node", "label")
+    drawn = classes.where(F.pmod(draw, F.lit(max(classes.count(), 1))) < CANDIDATES).select(draw.alias("draw"), "node", "vector").collect()
     by_length: dict[int, list] = {}
-    for (vector,) in drawn:
+    for _, _, vector in sorted(drawn, key=lambda row: (row.draw, row.node)):
         by_length.setdefault(len(vector), []).append(vector)
-    return {length: _unit(np.array(found)) for length, found in by_length.items()}
+    return {length: _spaced(_unit(np.array(found)), cosine) for length, found in by_length.items()}
+
+
+def _spaced(units: np.ndarray, cosine: float) -> np.ndarray:
+    """The first ``PIVOTS`` of ``units`` that are at least twice the angle of
+    ``cosine`` from all chosen before. Where fewer are found, the lists are longer
+    and more pairs are compared."""
+    chosen, free = [], np.ones(len(units), dtype=bool)
+    while len(chosen) < PIVOTS and free.any():
+        chosen.append(int(free.argmax()))
+        free &= units @ units[chosen[-1]] < 2 * cosine**2 - 1
+        free[chosen[-1]] = False
+    return units[chosen]
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

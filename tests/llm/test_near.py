@@ -82,6 +82,20 @@ def test_near_vectors_match_comparing_all_pairs(spark):
     assert found == {i: (sum(a == i for a, _ in linked), root[i]) for i in range(len(vectors))}
 
 
+def test_a_large_group_of_near_vectors_keeps_its_links(spark):
+    rng = np.random.default_rng(8)
+    noise = rng.standard_normal((400, 64))
+    noise *= 0.12 / np.linalg.norm(noise, axis=1, keepdims=True)
+    centre = rng.standard_normal(64)
+    vectors = np.vstack([centre / np.linalg.norm(centre) + noise, rng.standard_normal((800, 64))])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (vectors @ vectors.T >= 0.98).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, v, 0) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>, label int")
+    found = np.array([r.n_links for r in near_vectors(table).orderBy("vec_id").collect()])
+    assert (found <= links).all()
+    assert found.sum() >= 0.99 * links.sum() > 0
+
+
 def test_search_matches_scoring_every_document(spark):
     rng = random.Random(9)
     words = [f"t{int(rng.paretovariate(0.7))}" for _ in range(6000)]
