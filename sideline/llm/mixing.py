@@ -1,9 +1,11 @@
 """Mixing sources to target weights, to the word.
 
 A source's share of the budget is met by exact subset sums. Documents are counted
-by length. Every length gives its even share, rounded down, and a bounded knapsack
-over the documents left fills the rest. Which documents of a length are taken is
-drawn by a seeded hash, so reruns agree. Only counts by length meet in one task.
+by length. Every length gives its even share, rounded up or down by a seeded draw,
+and a bounded knapsack over the documents left fills the rest. If it misses the
+target, it gets a larger part of the budget, up to all of it. Which documents of a
+length are taken is drawn by a seeded hash, so reruns agree. Only counts by length
+meet in one task.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ MOST_COPIES = 2
 SEED = 17
 DRAW_BUCKETS = 256
 KNAPSACK_WORDS = 1 << 16
+MOST_KNAPSACK_WORDS = 1 << 25
 _IN_WORD = np.ones(256, dtype=bool)
 _IN_WORD[list(b" \t\n\x0b\x0c\r")] = False
 
@@ -61,27 +64,47 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], budget: float, mo
     return sources.select("source", "source_no", "source_size", target.alias("target"))
 
 
-def fill(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+def fill(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int = SEED) -> np.ndarray:
     """How many documents of each length to take so that their lengths add up to
-    ``budget``, or as near below it as the last documents allow. No count is
-    exceeded."""
-    total = int((lengths * counts).sum())
-    if budget >= total:
+    ``budget``, or as near below it as any choice comes. No count is exceeded.
+
+    A budget above ``MOST_KNAPSACK_WORDS`` that no draw meets exactly is filled as
+    near as the knapsack over that many words comes."""
+    if budget >= int((lengths * counts).sum()):
         return counts.copy()
-    take = (counts * (budget / total)).astype(np.int64)
-    left = budget - int((lengths * take).sum())
+    draws = np.random.default_rng(seed % (1 << 64))
+    least = budget % int(np.gcd.reduce(lengths[counts > 0]))
+    best, best_left, words = np.zeros_like(counts), budget, KNAPSACK_WORDS
+    while True:
+        take = _even_share(lengths, counts, budget, words, draws)
+        take += _knapsack(lengths, counts - take, budget - int((lengths * take).sum()), draws)
+        left = budget - int((lengths * take).sum())
+        if left < best_left:
+            best, best_left = take, left
+        if best_left <= least or words >= min(budget, MOST_KNAPSACK_WORDS):
+            return best
+        words *= 8
+
+
+def _even_share(lengths: np.ndarray, counts: np.ndarray, budget: int, spare: int, draws: np.random.Generator) -> np.ndarray:
+    """About the same share of each length, ``spare`` words short of ``budget``.
+    What rounding a length adds or leaves is made up for by the shorter ones."""
+    take, open_words, rest = np.zeros_like(counts), budget - spare, int((lengths * counts).sum())
     for i in np.argsort(-lengths, kind="stable"):
-        if left - KNAPSACK_WORDS < lengths[i]:
+        length, count = int(lengths[i]), int(counts[i])
+        if open_words <= 0 or not length * count:
             continue
-        more = min(int(counts[i] - take[i]), (left - KNAPSACK_WORDS) // int(lengths[i]))
-        take[i] += more
-        left -= more * int(lengths[i])
-    return take + _knapsack(lengths, counts - take, left)
+        share = count * min(1.0, open_words / rest)
+        take[i] = min(int(share + draws.random()), count, (open_words + spare) // length)
+        open_words -= int(take[i]) * length
+        rest -= count * length
+    return take
 
 
-def _knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+def _knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int, draws: np.random.Generator) -> np.ndarray:
     """Bounded subset sum. Bit s of ``reached`` says that a sum s can be made;
-    ``last`` holds the item that made it first."""
+    ``last`` holds the item that made it first. Items come in drawn order, so no
+    length is preferred."""
     items = []
     for i in np.flatnonzero((counts > 0) & (lengths > 0) & (lengths <= budget)):
         rest, part = min(int(counts[i]), budget // int(lengths[i])), 1
@@ -89,8 +112,9 @@ def _knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarra
             part = min(part, rest)
             items.append((i, part))
             rest, part = rest - part, part * 2
+    draws.shuffle(items)
     reached, mask = 1, (1 << (budget + 1)) - 1
-    last = np.zeros(budget + 1, dtype=np.int64)
+    last = np.zeros(budget + 1, dtype=np.int32)
     for number, (i, part) in enumerate(items):
         new = (reached << (part * int(lengths[i]))) & mask & ~reached
         if new:
@@ -131,7 +155,7 @@ def mix_sources(
         total, target = int((lengths * counts).sum()), round(frame["target"].iat[0])
         full = min(target // total, most_copies) if total else 0
         rest = target - full * total if full < most_copies else 0
-        picked = fill(lengths, counts, rest) if total else 0 * counts
+        picked = fill(lengths, counts, rest, seed + int(frame["source_no"].iat[0])) if total else 0 * counts
         return frame.assign(full=full, picked=picked)[["source_no", "size", "full", "picked"]]
 
     lengths = rows.where("size > 0").groupBy("source_no", "size").agg(F.count("*").alias("docs"), F.first("target").alias("target"))

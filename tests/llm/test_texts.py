@@ -130,6 +130,23 @@ def test_fill_finds_an_exact_sum():
     assert (lengths * mixing.fill(lengths, counts, 13)).sum() == 11
 
 
+def test_fill_revises_the_choice_of_very_long_documents():
+    lengths, counts = np.array([85_000, 95_000, 100_000]), np.ones(3, dtype=np.int64)
+    assert mixing.fill(lengths, counts, 180_000).tolist() == [1, 1, 0]
+
+
+@pytest.mark.parametrize("longest", [1_100, 9_000])
+def test_fill_takes_documents_of_every_length(longest):
+    lengths = np.arange(100, longest)
+    counts = np.ones_like(lengths)
+    budget = int(lengths.sum()) // 2
+    takes = [mixing.fill(lengths, counts, budget, seed) for seed in (1, 2)]
+    assert (takes[0] != takes[1]).any()
+    for take in takes:
+        assert (lengths * take).sum() == budget
+        assert all(0.3 < part.mean() < 0.7 for part in np.array_split(take, 5))
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
