@@ -28,6 +28,7 @@ MIN_CHARS = 20
 MIN_DOCS = 3
 SHARD_KEYS = 1 << 16
 BROADCAST_BYTES = 32 << 20
+PROBED_ROWS = 1 << 18
 _SPACE = " \t\n\x0b\x0c\r"
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -98,10 +99,11 @@ def may_repeat(refs: DataFrame, filters: DataFrame, shards: int) -> DataFrame:
     """``doc_id`` and ``key`` of the references that the filters let pass.
 
     The filters go to every task while they are below ``BROADCAST_BYTES``.
-    Beyond that all references pass, and the exact table alone decides."""
-    uses = refs.select("doc_id", F.explode("keys").alias("key"))
+    Beyond that each filter meets the references of its shard."""
+    uses = refs.select("doc_id", F.explode("keys").alias("key")).withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)))
+    schema = refs.select("doc_id").schema.simpleString()[7:-1] + ", key binary"
     if (filters.agg(F.sum(F.length("filter"))).first()[0] or 0) > BROADCAST_BYTES:
-        return uses
+        return _probe_by_shard(uses, filters, schema)
     held = refs.sparkSession.sparkContext.broadcast({s: bytes(f) for s, f in filters.collect()})
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -111,8 +113,26 @@ def may_repeat(refs: DataFrame, filters: DataFrame, shards: int) -> DataFrame:
                 if shard in tests:
                     yield rows[tests[shard].contains(list(rows["key"]))][["doc_id", "key"]]
 
-    uses = uses.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)))
-    return uses.mapInPandas(run, refs.select("doc_id").schema.simpleString()[7:-1] + ", key binary")
+    return uses.mapInPandas(run, schema)
+
+
+def _probe_by_shard(uses: DataFrame, filters: DataFrame, schema: str) -> DataFrame:
+    """The rows of ``uses`` that the filter of their shard lets pass. A line found
+    in most documents makes its shard large, so a shard is dealt by document into
+    parts of about ``PROBED_ROWS``, each with a copy of the filter."""
+    parts = uses.groupBy("shard").agg(F.ceil(F.count("*") / PROBED_ROWS).alias("parts"))
+    parts = F.broadcast(materialize(parts, "shard-parts"))
+    dealt = uses.join(parts, "shard").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts"))).drop("parts")
+    copies = filters.join(parts, "shard").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
+
+    def probe(rows: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        rows = rows[["doc_id", "key"]]
+        if rows.empty or held.empty:
+            return rows[:0]
+        return rows[CuckooFilter.from_bytes(held["filter"].iat[0]).contains(list(rows["key"]))]
+
+    keys = ["shard", "part"]
+    return dealt.groupBy(*keys).cogroup(copies.groupBy(*keys)).applyInPandas(probe, schema)
 
 
 def drop_repeated_lines(

@@ -45,6 +45,19 @@ def test_removing_documents_undoes_adding_them(spark):
     assert line_dedup.may_repeat(grown, gone, 1).isEmpty()
 
 
+def test_filters_beyond_the_broadcast_size_still_sort_out_lines(spark, monkeypatch):
+    rows = [(i, f"a line that is found in every document\na line of document number {i} only\na line of group number {i % 20}") for i in range(200)]
+    refs = line_dedup.references(spark.createDataFrame(rows, "doc_id long, text string"))
+    repeated = line_dedup.repeated_keys(refs)
+    filters = line_dedup.build_filters(repeated, 3)
+    passed = {(r.doc_id, bytes(r.key)) for r in line_dedup.may_repeat(refs, filters, 3).collect()}
+    monkeypatch.setattr(line_dedup, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(line_dedup, "PROBED_ROWS", 50)
+    found = [(r.doc_id, bytes(r.key)) for r in line_dedup.may_repeat(refs, filters, 3).collect()]
+    assert len(found) == len(passed) < 420
+    assert set(found) == passed
+
+
 def test_cuckoo_filter_holds_what_is_left_after_deletions():
     keys = [bytes(k) for k in np.random.default_rng(1).integers(0, 256, (5000, 16), dtype=np.uint8)]
     held = CuckooFilter(1000)  # too small on purpose: the rest overflows
