@@ -2,10 +2,28 @@
 
 from __future__ import annotations
 
+import string
+import zlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sideline.llm import bpe, html_text, line_dedup, mixing, near_text, near_vectors, quality, search, toxicity, warc
+from sideline.llm import (
+    bpe,
+    html_text,
+    line_dedup,
+    merkle,
+    mixing,
+    near_text,
+    near_vectors,
+    packing,
+    quality,
+    search,
+    toxicity,
+    warc,
+    whitening,
+)
 from sideline.session import new_run_dir
 
 PREDICTED_FROM = 0.7
@@ -95,3 +113,38 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = quality.fit_quality(docs, labels.where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= PREDICTED_FROM).cast("int"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of every tokenised document lies, with a checksum of its ids."""
+
+    @F.arrow_udf("long")
+    def checksum(tokens: pa.Array) -> pa.Array:
+        ids, ends = tokens.values.to_numpy().astype("<u4"), tokens.offsets.to_numpy()
+        return pa.array([zlib.crc32(ids[a:b]) for a, b in zip(ends, ends[1:], strict=False)], pa.int64())
+
+    packed = packing.pack(_table(spark, tables_dir, "documents"), packing.read_tokenizer())
+    return packed.select("doc_id", "start", "length", checksum("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's digest and proof, and whether the proof notices a change: in a
+    fifth of the documents the text is put in lower case before it is checked."""
+    docs, doc_id = _table(spark, tables_dir, "documents"), F.col("doc_id")
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    found = F.when(_fold(doc_id, 5) == 0, lower).otherwise(F.col("text"))
+    before, after = (merkle.row_digest(doc_id, F.col("source"), F.col("lang"), F.col("n_chars"), text) for text in (F.col("text"), found))
+    proofs = merkle.build_manifest(docs.select("doc_id", "source", before.alias("leaf"), after.alias("found")))
+    proofs = proofs.select("row.*", "subroot", "root", merkle.proof_digest(F.col("path")).alias("proof_sha256"), merkle.fold(F.col("row.found"), F.col("path")).alias("folded_root"))
+    return proofs.drop("source", "found").withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's value on each of the first 32 whitened components."""
+    found, model, error = whitening.whiten(_table(spark, tables_dir, "embeddings"))
+    shares = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    rows = found.select("vec_id", F.expr("try_cast(deviation as long)").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation",
+        "whitened", F.get(shares, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"),
+    )
