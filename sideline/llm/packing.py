@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from tokenizers import Tokenizer
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_ID = 2
+ENCODED_TOGETHER = 1 << 14
 # A sequence id holds its bucket, its task and its place in the two.
 _BUCKET_BITS, _TASK_BITS = 59, 35
 
@@ -33,22 +35,29 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
-def token_ids(texts: pa.Array, tokenizer: Tokenizer, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+def _words_to_ids(words: pa.Array, tokenizer: Tokenizer, end_id: int) -> pa.ListArray:
+    """The ids of each word, and last a list of ``end_id`` alone. What the tokenizer
+    returns is many times larger than the ids, so it is asked for few words at a time."""
+    ids, sizes = [], [[0]]
+    for start in range(0, len(words), ENCODED_TOGETHER):
+        found = [e.ids for e in tokenizer.encode_batch_fast(words.slice(start, ENCODED_TOGETHER).to_pylist(), add_special_tokens=False)]
+        sizes.append(np.fromiter(map(len, found), dtype=np.int32, count=len(found)))
+        ids.append(np.fromiter(chain.from_iterable(found), dtype=np.int32))
+    begins = np.cumsum(np.concatenate([*sizes, [1]]), dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(begins), pa.array(np.concatenate([*ids, [end_id]]).astype(np.int32)))
+
+
+def token_ids(texts: pa.Array, tokenizer: Tokenizer, end_id: int) -> tuple[pa.Array, np.ndarray]:
     """The ids of all texts, each closed by ``end_id``, and where each text begins.
 
     White space has no token and parts words, so each distinct word is tokenised once."""
     lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-    words = lists.flatten().dictionary_encode()
-    found = [e.ids for e in tokenizer.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)]
-    # One more "word" holds the closing id and follows the words of each text.
-    flat = np.fromiter((i for ids in [*found, [end_id]] for i in ids), dtype=np.int32)
-    begins = np.concatenate([[0], np.cumsum([*map(len, found), 1])])
-    ends = lists.offsets.to_numpy()[1:]
-    place = np.insert(words.indices.to_numpy().astype(np.int64), ends, len(found))
-    sizes = begins[place + 1] - begins[place]
-    stops = np.cumsum(sizes)
-    ids = flat[np.repeat(begins[place] - stops + sizes, sizes) + np.arange(sizes.sum())]
-    return ids, np.concatenate([[0], stops[ends + np.arange(len(ends))]]).astype(np.int64)
+    words, ends = lists.flatten().dictionary_encode(), lists.offsets.to_numpy()[1:]
+    # The closing id is one more word after those of each text.
+    place = pa.array(np.insert(words.indices.to_numpy(), ends, len(words.dictionary)))
+    found = _words_to_ids(words.dictionary, tokenizer, end_id).take(place)
+    begins = found.offsets.to_numpy()[np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])]
+    return found.flatten(), begins.astype(np.int64)
 
 
 def cut(tokens: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -92,7 +101,7 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
                 mine = np.flatnonzero(bucket == b)
                 sequence[mine] += made[b] + np.arange(len(mine))
                 made[b] += len(mine)
-            pieces = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], stops]), pa.int32()), pa.array(ids))
+            pieces = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], stops]), pa.int32()), ids)
             columns = {
                 "id": batch["id"].take(pa.array(owner)), "start": stops - lengths - begins[owner], "length": lengths,
                 "tokens": pieces, "doc_tokens": tokens[owner], "sequence_id": sequence,
