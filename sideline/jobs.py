@@ -24,6 +24,7 @@ from sideline.operators import requests as rq
 from sideline.operators import reviews as rv
 from sideline.operators import standings as st
 from sideline.operators import team_games as tgo
+from sideline.operators.ordering import number_rows
 from sideline.plans import report, retrain
 from sideline.plans.game_data import GameData, GameHistoryData
 from sideline.plans.model_data import ModelData
@@ -248,6 +249,14 @@ def team_form_timeline(spark: SparkSession, tables_dir: str, out_dir: str | None
     return write_table(table, out_dir or new_run_dir(spark, "team_form"))
 
 
+def sorted_team_timeline(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The form table in order of league, team and date, with each row's ``position``. Every
+    file holds an unbroken range of positions, so readers of one team or period skip most."""
+    form = GameData(spark, tables_dir).form.select(*TIMELINE_COLUMNS)
+    rows = number_rows(form, *TEAM_KEY)
+    return write_table(rows.repartitionByRange("position").sortWithinPartitions("position"), out_dir or new_run_dir(spark, "sorted_team_form"))
+
+
 def game_form_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     data = GameData(spark, tables_dir)
     form = fo.unit_strength(fo.rolling_points(tgo.team_game_log(data.played)))
@@ -524,15 +533,34 @@ def cover_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bet.cover_tree(_fitting_rows(spark, tables_dir))[1]
 
 
+def _history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same rows with the archived seasons, so that training starts in 1980."""
+    return _betting_rows(GameHistoryData(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def betting_tree_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How both trees, trained on the seasons from 1980 to 2012, classify the later ones."""
-    rows = _betting_rows(GameHistoryData(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = _history_rows(spark, tables_dir)
     totals = bet.confusion_counts(bet.total_tree(rows)[1], "over_under_result", ["Over", "Under"])
     covers = bet.confusion_counts(bet.cover_tree(rows)[1], "favorite_result", ["Cover", "Did Not Cover", "Push"])
     models = totals.withColumn("model", F.lit("total_tree")).unionByName(covers.withColumn("model", F.lit("cover_tree")))
     return models.select("model", "actual", "predicted", "games", "accuracy")
 
 
+def betting_tree_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kappa of both trees in the later seasons, and sensitivity and specificity per class."""
+    return bet.class_statistics(betting_tree_tests(spark, tables_dir))
+
+
+def betting_tree_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both trees as rules: one row per node with its condition, games and predicted class."""
+    rows = _history_rows(spark, tables_dir)
+    trees = {"total_tree": bet.total_tree(rows)[0], "cover_tree": bet.cover_tree(rows)[0]}
+    rows.unpersist()
+    nodes = [(name, *node) for name, tree in trees.items() for node in bet.tree_nodes(tree)]
+    return spark.createDataFrame(nodes, "model string, node long, rule string, games long, predicted string, errors long, leaf boolean")
+
+
 def margin_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bet.margin_regression(_fitting_rows(spark, tables_dir))[2]
 
@@ -540,12 +568,12 @@ def margin_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tree depth, splits and importances; regression coefficients, errors, t, p and R^2."""
     rows = _fitting_rows(spark, tables_dir)
-    total_model, _ = bet.total_tree(rows)
-    cover_model, _ = bet.cover_tree(rows)
+    total, _ = bet.total_tree(rows)
+    cover, _ = bet.cover_tree(rows)
     margin_model, names, _ = bet.margin_regression(rows)
     out = (
-        bet.tree_summary("total_tree", total_model, bet.tree_feature_names(bet.TOTAL_NUMERIC, bet.UNIT_TYPES))
-        + bet.tree_summary("cover_tree", cover_model, bet.tree_feature_names(bet.COVER_NUMERIC, []))
+        bet.tree_summary("total_tree", total)
+        + bet.tree_summary("cover_tree", cover)
         + bet.regression_summary(margin_model, names)
     )
     rows.unpersist()

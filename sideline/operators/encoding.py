@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sideline.functions import lines
 from sideline.operators import games as g
+from sideline.operators.ordering import exact_medians
 from sideline.session import materialize
 
 FEATURES = [
@@ -121,13 +122,9 @@ def _per_feature(stats: DataFrame) -> DataFrame:
 
 
 def feature_medians(raw: DataFrame) -> DataFrame:
-    """Exact median and non-null count of every feature, one row per feature.
-
-    Features are stacked into (feature, value) rows and aggregated per
-    feature, so the features' medians are computed in parallel tasks."""
-    stats = _long_features(raw).groupBy("feature").agg(
-        F.median("value").alias("median"), F.count("value").alias("non_null")
-    )
+    """Exact median and non-null count of every feature, one row per feature. ``raw``
+    is read several times."""
+    stats = exact_medians(_long_features(raw), "feature", "value")
     return _per_feature(stats).select("feature", "median", F.coalesce("non_null", F.lit(0)).alias("non_null"))
 
 

@@ -42,7 +42,8 @@ class ModelData(GameData):
 
     @cached_property
     def raw_matrix(self) -> DataFrame:
-        return self.raw_features(self.scored)
+        """Written once: the medians read it several times, and filling once more."""
+        return materialize(self.raw_features(self.scored), "raw-features")
 
     @cached_property
     def medians(self) -> DataFrame:

@@ -51,14 +51,14 @@ def usable_game_rows(feed: DataFrame) -> DataFrame:
     )
 
 
-def latest_versions(rows: DataFrame) -> DataFrame:
+def latest_versions(rows: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """One raw row per game key: the latest delivery, ties to the greatest raw
     date, home and away text. ``rows`` comes from usable_game_rows."""
-    payload = F.struct(*[F.col(c) for c in _PAYLOAD])
+    payload = F.struct(*_PAYLOAD, *carried)
     return rows.groupBy(*GAME_KEY).agg(F.max_by(payload, F.col("_order")).alias("v"))
 
 
-def type_current_rows(latest: DataFrame) -> DataFrame:
+def type_current_rows(latest: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """Typed current-game columns from the winning raw version."""
     def v(name: str):
         return F.col(f"v.{name}")
@@ -84,13 +84,15 @@ def type_current_rows(latest: DataFrame) -> DataFrame:
         blank_to_null(v("weather_detail")).alias("weather_detail"),
         v("source_file").alias("source_file"),
         v("delivered_at").alias("delivered_at"),
+        *[v(name).alias(name) for name in carried],
     )
 
 
-def current_games(feed: DataFrame) -> DataFrame:
+def current_games(feed: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per game key from raw deliveries; unusable dates are left out
-    (see rejected_game_rows)."""
-    return type_current_rows(latest_versions(usable_game_rows(feed)))
+    (see rejected_game_rows). ``carried`` names further columns to take along from the
+    current version."""
+    return type_current_rows(latest_versions(usable_game_rows(feed), carried), carried)
 
 
 def game_history(archive: DataFrame, feed: DataFrame) -> DataFrame:
@@ -132,12 +134,16 @@ def line_versions(feed: DataFrame) -> DataFrame:
     return rows.groupBy(*GAME_KEY).agg(*picked)
 
 
-def current_games_from_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Current games from a landing folder of headered CSV deliveries.
+def read_csv_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Raw deliveries from a headered CSV file or a landing folder of them.
 
     Every text is content, 'NA' too. An empty value is empty text in the columns that
     every delivered row fills.
     """
-    feed = read_csv_table(spark, folder, "game_feed", null_text="")
-    filled = ["schedule_date", "schedule_week", "team_home", "team_away", "source_file"]
-    return current_games(feed.fillna("", filled))
+    feed = read_csv_table(spark, path, "game_feed", null_text="")
+    return feed.fillna("", ["schedule_date", "schedule_week", "team_home", "team_away", "source_file"])
+
+
+def current_games_from_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Current games from a landing folder of headered CSV deliveries."""
+    return current_games(read_csv_feed(spark, folder))

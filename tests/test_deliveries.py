@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sideline import jobs
 from sideline.session import new_run_dir
 from sideline.sinks.tables import write_table
+from sideline.sources import landing
 from sideline.sources.feed import current_games
 from sideline.sources.tables import GAME_FEED, TEAM_DIM, read_table
 from sideline.streaming import games as stream
@@ -74,3 +75,28 @@ def test_correction_moves_a_game_to_another_season(spark, team_dim):
     delivered = first.union(moved).union(later)
     assert rows(stream.read_current_games(spark, table)) == rows(current_games(delivered))
     assert stream.read_quarantine(spark, table).count() == 1
+
+
+def test_scores_file_is_found_by_its_own_name(spark, tmp_path):
+    """Deliveries made up for the test, one game a file."""
+    header = "league_id,schedule_date,team_home,team_away,score_home,delivered_at"
+
+    def put(name, league, home="Ants"):
+        path = tmp_path / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(f"{header}\n{league},9/7/2003,{home},Bees,3,2003-09-08T00:00:00Z\n{league},TBD,{home},Bees,3,2003-09-08T00:00:00Z\n")
+        return str(path)
+
+    put("a/deep/er/All_SCOREs 2003.csv", 1)
+    put("a/scores/teams.csv", 2)
+    put("b/scores.csv.bak", 3)
+    fallback = put("other/file.csv", 4)
+    assert landing.find_delivery(spark, f"{tmp_path}/a").endswith("/a/deep/er/All_SCOREs 2003.csv")
+    assert landing.find_delivery(spark, f"{tmp_path}/b") is None and landing.find_delivery(spark, f"{tmp_path}/none") is None
+    found = landing.load_scores(spark, [f"{tmp_path}/a", f"{tmp_path}/b", f"{tmp_path}/none"], fallback).collect()
+    assert sorted((r.league_id, r.team_home, r.score_home, r.source) for r in found) == [(1, "Ants", 3, "landing"), (4, "Ants", 3, "fallback")]
+    assert [r.source for r in landing.load_scores(spark, [f"{tmp_path}/a"], f"{tmp_path}/gone.csv").collect()] == ["landing"]
+    with pytest.raises(FileNotFoundError, match="no fallback"):
+        landing.load_scores(spark, [f"{tmp_path}/a", f"{tmp_path}/b"], f"{tmp_path}/gone.csv")
+    put("a/ab/later scores.csv", 5)
+    assert landing.find_delivery(spark, f"{tmp_path}/a").endswith("later scores.csv")
