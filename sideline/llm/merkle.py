@@ -50,7 +50,8 @@ def build_manifest(leaves: DataFrame, id_col: str = "doc_id", group_col: str = "
     ascend bytewise, null first. A single row is its group's root, and an empty table has
     no rows. Leaves must not be null."""
     rows = leaves.select(F.struct("*").alias("row"), F.col(group_col).alias("source"), F.col(id_col).alias("id"), F.col(leaf_col).alias("hash"))
-    rows = rows.withColumn("grp", _framed(F.col("source")))
+    # Ranges are drawn in a pass of their own; written digests spare hashing the rows again.
+    rows = materialize(rows.withColumn("grp", _framed(F.col("source"))), "merkle-digests")
     nodes = _numbered(rows, "source", "id", "hash")
     levels = _climb(nodes)
     groups = levels[-1].where("at = 0").select("grp", "hash").join(nodes.where("at = 0").select("grp", "source"), "grp")
