@@ -39,8 +39,8 @@ def decimal_number(raw: Column) -> Column:
 
 
 def fold_case(raw: Column) -> Column:
-    """Trimmed, lower-cased text: the form names are compared in."""
-    return F.lower(F.trim(raw))
+    """Lower-cased text without white space around it: the form names are compared in."""
+    return F.lower(F.btrim(raw, F.lit(" \t\n\x0b\x0c\r")))
 
 
 def format_half_points(value: Column) -> Column:
