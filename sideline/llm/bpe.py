@@ -19,11 +19,14 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sideline.llm.words import tidy
+
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED = 500_000
+CACHED = 300_000
 CACHED_LENGTH = 64
 LEAF = 32
+CODED_TOGETHER = 256
 _NONE = 1 << 40
 
 
@@ -133,9 +136,15 @@ class Encoder:
         return b"".join([self._pieces.get(p) or self._piece(p) for p in self._split(text)])
 
     def _word(self, word: str) -> bytes:
-        return self._remember(self._words, word, self._whole(" " + word))
+        pieces = self._split(" " + word)
+        if len(pieces) == 1:
+            return self._remember(self._words, word, self._ids(pieces[0]))
+        return self._remember(self._words, word, b"".join([self._pieces.get(p) or self._piece(p) for p in pieces]))
 
     def _piece(self, piece: str) -> bytes:
+        # A piece that is a word after a space is remembered as that word only.
+        if piece[0] == " " and not piece[1:2].isspace() and len(piece) > 1:
+            return self._words.get(piece[1:]) or self._remember(self._words, piece[1:], self._ids(piece))
         return self._remember(self._pieces, piece, self._ids(piece))
 
     def _ids(self, piece: str) -> bytes:
@@ -155,13 +164,21 @@ def _offsets(sizes) -> pa.Buffer:
     return pa.py_buffer(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]).astype(np.int32))
 
 
+def _parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The batches in parts of few rows, so that little output is held at once."""
+    for batch in batches:
+        for start in range(0, len(batch), CODED_TOGETHER):
+            yield batch.slice(start, CODED_TOGETHER)
+
+
 def encode(text: Column, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Column:
     """The token ids of a text as ``array<int>``. Null text has no tokens; text
     that looks like a special token is ordinary text."""
     @F.arrow_udf("array<int>")
+    @tidy
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(ranks, pattern)
-        for batch in batches:
+        for batch in _parts(batches):
             rows = [encoder.encode(text.as_py()) for text in batch]
             ids = pa.Array.from_buffers(pa.int32(), sum(map(len, rows)) // 4, [None, pa.py_buffer(b"".join(rows))])
             yield pa.Array.from_buffers(pa.list_(pa.int32()), len(rows), [None, _offsets([len(row) // 4 for row in rows])], children=[ids])
@@ -173,9 +190,10 @@ def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes of a list of token ids. Null decodes to no bytes. A single token
     may hold part of a character, so the result is binary."""
     @F.arrow_udf("binary")
+    @tidy
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token = {rank: piece for piece, rank in ranks.items()}.__getitem__
-        for batch in batches:
+        for batch in _parts(batches):
             rows = (row.values.to_numpy().tolist() if row.is_valid else () for row in batch)
             yield pa.array([b"".join(map(token, row)) for row in rows], pa.binary())
 

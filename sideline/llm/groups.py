@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sideline.llm.words import tidy
 from sideline.session import materialize
 
 PAIR_KEYS = ["grp", "low", "high"]
@@ -55,7 +56,7 @@ def map_block_pairs(pairs: DataFrame, compare: Callable[[pd.DataFrame], dict], s
     def joined(found: list[dict]) -> pd.DataFrame:
         return pd.DataFrame({name: np.concatenate([f[name] for f in found]) for name in found[0]})
 
-    return pairs.repartition(*PAIR_KEYS).sortWithinPartitions(*PAIR_KEYS).mapInPandas(run, schema)
+    return pairs.repartition(*PAIR_KEYS).sortWithinPartitions(*PAIR_KEYS).mapInPandas(tidy(run), schema)
 
 
 def stars(nodes: np.ndarray, linked: np.ndarray) -> dict:

@@ -33,13 +33,14 @@ from pyspark.sql import functions as F
 
 from sideline.llm.components import connected_components
 from sideline.llm.groups import block_pairs, map_block_pairs, stars
-from sideline.llm.words import WordHasher, mix, shingles
+from sideline.llm.words import WordHasher, each_text, mix, shingles, tidy
 from sideline.session import materialize
 
 COORDINATES = 64
 MISS = 1e-6
 SIGNATURE_BLOCK = 512
 SET_BLOCK = 256
+SETS_TOGETHER = 512
 
 
 def least_matches(similarity: float, coordinates: int = COORDINATES, miss: float = MISS) -> int:
@@ -106,7 +107,7 @@ def _signatures(texts: DataFrame, node_type: str, shingle_words: int) -> DataFra
         for batch in batches:
             sizes, keys = [], []
             least = np.full((batch.num_rows, COORDINATES), 2**32 - 1, dtype=np.uint32)
-            for row, found in enumerate(_text_shingles(batch["text"].to_pylist(), shingle_words)):
+            for row, found in enumerate(_text_shingles(each_text(batch["text"]), shingle_words)):
                 sizes.append(len(found))
                 keys.append(_set_key(found))
                 short = (found >> np.uint64(32)).astype(np.uint32)[:, None]
@@ -117,16 +118,18 @@ def _signatures(texts: DataFrame, node_type: str, shingle_words: int) -> DataFra
             columns = [batch["node"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), signature]
             yield pa.RecordBatch.from_arrays(columns, ["node", "n_shingles", "set_key", "signature"])
 
-    return texts.mapInArrow(run, f"node {node_type}, n_shingles long, set_key binary, signature array<long>")
+    return texts.mapInArrow(tidy(run), f"node {node_type}, n_shingles long, set_key binary, signature array<long>")
 
 
 def _shingle_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            found = list(_text_shingles(frame["text"], shingle_words))
-            yield pd.DataFrame({"set_key": map(_set_key, found), "hashes": [x.tobytes() for x in found]})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, SETS_TOGETHER):
+                found = list(_text_shingles(each_text(batch["text"].slice(start, SETS_TOGETHER)), shingle_words))
+                columns = {"set_key": pa.array(map(_set_key, found), pa.binary()), "hashes": pa.array([x.tobytes() for x in found], pa.binary())}
+                yield pa.RecordBatch.from_pydict(columns)
 
-    return texts.mapInPandas(run, "set_key binary, hashes binary").dropDuplicates(["set_key"])
+    return texts.mapInArrow(tidy(run), "set_key binary, hashes binary").dropDuplicates(["set_key"])
 
 
 def _clusters(classes: DataFrame, node_type: str, least: int) -> DataFrame:

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from sideline.llm.words import tidy
+
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_ID = 2
@@ -110,5 +112,5 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = docs.schema[id_col].dataType.simpleString()
-    packed = rows.mapInArrow(run, f"id {id_type}, start long, length long, tokens array<int>, doc_tokens long, sequence_id long")
+    packed = rows.mapInArrow(tidy(run), f"id {id_type}, start long, length long, tokens array<int>, doc_tokens long, sequence_id long")
     return packed.withColumnRenamed("id", id_col).withColumn("offset", F.lit(0).cast("long"))

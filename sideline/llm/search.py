@@ -14,11 +14,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from sideline.llm.words import WordHasher
+from sideline.llm.words import WordHasher, each_text, tidy
 from sideline.session import materialize
 
 K1, B = 1.2, 0.75
@@ -47,15 +48,20 @@ def collection_statistics(texts: DataFrame) -> tuple[DataFrame, int, float]:
     """``term`` and ``df`` of every term, the number of texts and their mean length.
     Frequencies are summed for each batch before the shuffle."""
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            found = list(_counted(frame["text"]))
-            terms, df = np.unique(np.concatenate([t for t, _ in found]), return_counts=True)
-            words = sum(int(n.sum()) for _, n in found)
-            yield pd.DataFrame({"term": terms.view(np.int64), "df": df, "texts": 0, "words": 0})
-            yield pd.DataFrame({"term": [0], "df": [0], "texts": [len(frame)], "words": [words]})
-
-    counts = texts.select("text").mapInPandas(run, "term long, df long, texts long, words long")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, words = [], 0
+            for terms, counts in _counted(each_text(batch["text"])):
+                found.append(terms)
+                words += int(counts.sum())
+            terms, df = np.unique(np.concatenate(found), return_counts=True)
+            n = len(terms)
+            zeros = np.zeros(n + 1, dtype=np.int64)
+            rows = {"term": np.append(terms.view(np.int64), 0), "df": np.append(df, 0), "texts": zeros.copy(), "words": zeros}
+            rows["texts"][n], rows["words"][n] = batch.num_rows, words
+            yield pa.RecordBatch.from_pydict(rows)
+
+    counts = texts.select("text").mapInArrow(tidy(run), "term long, df long, texts long, words long")
     counts = materialize(counts.groupBy("term").agg(*(F.sum(c).alias(c) for c in ("df", "texts", "words"))), "term-counts")
     total, words = counts.agg(F.sum("texts"), F.sum("words")).first()
     return counts.where("df > 0").select("term", "df"), total or 0, (words or 0) / (total or 1) or 1.0
@@ -64,23 +70,25 @@ def collection_statistics(texts: DataFrame) -> tuple[DataFrame, int, float]:
 def build_index(docs: DataFrame, mean_length: float, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """A row for each shard: its document ids and the arrays of its postings."""
     id_type = docs.schema[id_col].dataType.simpleString()
+    parts = [(name, pa.binary()) for name in _PARTS]
+    schema = pa.schema([("ids", pa.list_(to_arrow_type(docs.schema[id_col].dataType))), *parts])
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, leads, found, size = [], [], [], 0
-        for frame in frames:
-            for doc, (terms, counts) in zip(frame["id"], _counted(frame["text"]), strict=True):
-                ids.append(doc)
+        for batch in batches:
+            for doc, (terms, counts) in zip(batch["id"], _counted(each_text(batch["text"])), strict=True):
+                ids.append(doc.as_py())
                 leads.append(terms[counts.argmax()] if len(terms) else 0)
                 found.append((terms, _impacts(counts, mean_length)))
                 size += len(terms)
                 if size >= SHARD_POSTINGS:
-                    yield pd.DataFrame([_shard(ids, leads, found)])
+                    yield pa.RecordBatch.from_pylist([_shard(ids, leads, found)], schema)
                     ids, leads, found, size = [], [], [], 0
         if ids:
-            yield pd.DataFrame([_shard(ids, leads, found)])
+            yield pa.RecordBatch.from_pylist([_shard(ids, leads, found)], schema)
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    return rows.mapInPandas(run, f"ids array<{id_type}>, " + ", ".join(f"{name} binary" for name in _PARTS))
+    return rows.mapInArrow(tidy(run), f"ids array<{id_type}>, " + ", ".join(f"{name} binary" for name in _PARTS))
 
 
 def _impacts(counts: np.ndarray, mean_length: float) -> np.ndarray:
@@ -158,12 +166,13 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_
     frequency, total, mean_length = collection_statistics(docs.select(F.col(text_col).alias("text")))
     index = materialize(build_index(docs, mean_length, id_col, text_col), "search-index")
 
-    def terms(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield pd.DataFrame({"query": frame["query"], "term": [t.view(np.int64) for t, _ in _counted(frame["text"])]})
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([t.view(np.int64) for t, _ in _counted(each_text(batch["text"]))], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_pydict({"query": batch["query"], "term": found})
 
     asked = queries.select(F.col(query_col).alias("query"), F.col(text_col).alias("text")).where("query is not null")
-    asked = asked.mapInPandas(terms, f"query {query_type}, term array<long>").select("query", F.explode("term").alias("term"))
+    asked = asked.mapInArrow(tidy(terms), f"query {query_type}, term array<long>").select("query", F.explode("term").alias("term"))
     weight = F.log1p((F.lit(total) - F.col("df") + 0.5) / (F.col("df") + 0.5))
     asked = asked.distinct().join(frequency, "term").groupBy("query").agg(F.sort_array(F.collect_list(F.struct("term", weight.alias("weight")))).alias("terms"))
     asked = materialize(asked.select("query", F.col("terms.term").alias("term"), F.col("terms.weight").alias("weight")), "queries")
@@ -180,20 +189,20 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_
 
 
 def _search_block(index: DataFrame, asked: DataFrame, k: int, id_type: str, query_type: str) -> DataFrame:
-    rows = asked.toArrow()
-    held = index.sparkSession.sparkContext.broadcast(
-        (rows["query"].to_pylist(), [(np.array(t, dtype=np.int64).view(np.uint64), np.array(w)) for t, w in zip(rows["term"].to_pylist(), rows["weight"].to_pylist(), strict=True)])
-    )
-
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names, asked = held.value
-        for frame in frames:
-            for row in frame.to_dict("records"):
-                shard = Shard(**row)
-                found = [shard.best(terms, weights, k) for terms, weights in asked]
-                sizes = [len(ids) for ids, _ in found]
-                if sum(sizes):
-                    ids, scores = (np.concatenate(part) for part in zip(*found, strict=True))
-                    yield pd.DataFrame({"query": [q for q, n in zip(names, sizes, strict=True) for _ in range(n)], "doc": ids, "score": scores})
-
-    return index.mapInPandas(run, f"query {query_type}, doc {id_type}, score double")
+    rows = asked.toArrow().combine_chunks()
+    queries = [column.chunk(0) if column.num_chunks else pa.array([], column.type) for column in rows.columns]
+    held = index.sparkSession.sparkContext.broadcast(queries)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, terms, weights = held.value
+        cuts = terms.offsets.to_numpy()[1:-1]
+        asked = [np.split(column.flatten().to_numpy(), cuts) for column in (terms, weights)]
+        for batch in batches:
+            for i in range(batch.num_rows if len(names) else 0):
+                shard = Shard(batch["ids"][i].values.to_numpy(zero_copy_only=False), **{name: batch[name][i].as_buffer() for name in _PARTS})
+                found = [shard.best(t.view(np.uint64), w, k) for t, w in zip(*asked, strict=True)]
+                owner = np.repeat(np.arange(len(found)), [len(ids) for ids, _ in found])
+                ids, scores = (np.concatenate(part) for part in zip(*found, strict=True))
+                yield pa.RecordBatch.from_pydict({"query": names.take(pa.array(owner)), "doc": ids, "score": scores})
+
+    return index.mapInArrow(tidy(run), f"query {query_type}, doc {id_type}, score double")

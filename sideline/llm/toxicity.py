@@ -14,13 +14,14 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sideline.llm import crf
 from sideline.llm.samples import labelled_texts
-from sideline.llm.words import Block, WordHasher
+from sideline.llm.words import Block, WordHasher, tidy
 
 LABELLED_ROWS = 4000
 FIELD_ROWS = 1500
@@ -28,8 +29,8 @@ PREFIXES = (4, 5, 6, 7)
 LEAST_DOCS = 4
 PURITY = 0.97
 SPAN_CHANCE = 0.5
-# Code points judged at once: bounds the memory that a batch of texts needs.
-JUDGED_TOGETHER = 1 << 22
+# Bytes of text judged at once: bounds the memory that a batch of texts needs.
+JUDGED_TOGETHER = 1 << 20
 _SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
 
 
@@ -122,10 +123,10 @@ def judge(model: ToxicityModel, texts: list[str | None]) -> tuple[np.ndarray, li
     return scores, spans
 
 
-def _runs(texts: list[str | None]) -> list[np.ndarray]:
-    """Places of the texts in runs of about ``JUDGED_TOGETHER`` code points. Texts of
-    like length go together, as a run takes as many steps as its longest has words."""
-    lengths = np.array([len(text or "") + 1 for text in texts], dtype=np.int64)
+def _runs(texts: pa.Array) -> list[np.ndarray]:
+    """Places of the texts in runs of about ``JUDGED_TOGETHER`` bytes. Texts of like
+    length go together, as a run takes as many steps as its longest has words."""
+    lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64) + 1
     order = np.argsort(lengths, kind="stable")
     return np.split(order, np.flatnonzero(np.diff(np.cumsum(lengths[order]) // JUDGED_TOGETHER)) + 1)
 
@@ -140,15 +141,17 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     """``score`` (0 to 1) and ``spans`` (``start`` and ``end`` in code points) of a
     text. Null and empty texts have no spans and the score of a text without
     any toxic word."""
-    @F.pandas_udf("score double, spans array<struct<start int, end int>>")
-    def judged(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    found_type = pa.struct([("score", pa.float64()), ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))])
+
+    @F.arrow_udf("score double, spans array<struct<start int, end int>>")
+    @tidy
+    def judged(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            texts = list(texts)
-            scores, spans = np.zeros(len(texts)), [[]] * len(texts)
+            found: list[dict] = [{}] * len(texts)
             for run in _runs(texts):
-                scores[run], found = judge(model, [texts[i] for i in run])
-                for i, places in zip(run, found, strict=True):
-                    spans[i] = [{"start": a, "end": b} for a, b in places]
-            yield pd.DataFrame({"score": scores, "spans": spans})
+                scores, spans = judge(model, texts.take(pa.array(run)).to_pylist())
+                for i, score, places in zip(run, scores, spans, strict=True):
+                    found[i] = {"score": score, "spans": [{"start": a, "end": b} for a, b in places]}
+            yield pa.array(found, found_type)
 
     return judged(text)

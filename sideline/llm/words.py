@@ -8,12 +8,16 @@ makes hashing every word of a large corpus affordable.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+# Hashing takes some 50 times a block's size in memory.
+BLOCK_BYTES = 1 << 19
+TEXTS_TOGETHER = 64
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _BASE = 0x9E3779B97F4A7C15
@@ -31,6 +35,24 @@ class Block(NamedTuple):
     sums: np.ndarray
 
 
+def tidy(run: Callable) -> Callable:
+    """Let a function over a task's batches hand memory back when it ends. Python workers
+    are reused, and Arrow would keep it for the next task."""
+
+    @wraps(run)
+    def tidied(batches):
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return tidied
+
+
+def each_text(texts: pa.Array) -> Iterator[str | None]:
+    """The texts one by one. Only a few at a time are Python strings."""
+    for start in range(0, len(texts), TEXTS_TOGETHER):
+        yield from texts.slice(start, TEXTS_TOGETHER).to_pylist()
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijective scramble of 64-bit values (the splitmix64 finaliser)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -216,7 +217,7 @@ def test_quality_of_held_out_documents(spark):
 def test_texts_judged_in_runs_keep_their_places(monkeypatch):
     monkeypatch.setattr(toxicity, "JUDGED_TOGETHER", 50)
     texts = ["a" * n for n in (30, 0, 120, 5, 49)] + [None]
-    runs = toxicity._runs(texts)
+    runs = toxicity._runs(pa.array(texts))
     assert len(runs) > 1
     assert sorted(i for run in runs for i in run) == list(range(len(texts)))
-    assert [run.tolist() for run in toxicity._runs([])] == [[]]
+    assert [run.tolist() for run in toxicity._runs(pa.array([], pa.string()))] == [[]]
