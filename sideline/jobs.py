@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sideline.models import betting as bet
 from sideline.models import home_win as hw
 from sideline.operators import dimensions as dims
+from sideline.operators import elo
 from sideline.operators import encoding as enc
 from sideline.operators import form as fo
 from sideline.operators import games as g
@@ -378,6 +379,22 @@ def line_category_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rv.line_category_results(g.with_spread_settlement_corrected(games))
 
 
+def resettled_bets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bets whose settlement changed when a game's score was corrected."""
+    data = _read_once(spark, tables_dir)
+    return rv.resettled_bets(data.played, fd.first_scores(data.feed))
+
+
+def head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The all-time series of every two teams, from the archived seasons on."""
+    return rv.head_to_head(GameHistoryData(spark, tables_dir, keep=False).played)
+
+
+def elo_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each rating step size and home advantage predicts results, per league."""
+    return elo.elo_tuning(tgo.rateable_games(_read_once(spark, tables_dir).played))
+
+
 def projected_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each team's wins so far plus the expected wins of its upcoming games."""
     data = GameData(spark, tables_dir)

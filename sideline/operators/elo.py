@@ -20,9 +20,10 @@ import math
 import sys
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sideline.session import new_run_dir, path_exists
@@ -35,6 +36,9 @@ ELO_START = 1000
 ELO_K = 100
 # Calendar years of games folded per step, after which a stopped run can resume.
 YEARS_PER_RANGE = 5
+# Step sizes and home advantages that elo_tuning compares.
+TRIED_STEPS = range(4, 101, 4)
+TRIED_ADVANTAGES = range(0, 101, 5)
 
 RATED_COLUMNS = [
     "league_id", "game_date", "team_home", "team_away",
@@ -88,7 +92,7 @@ def _frame(rows: list[tuple]) -> pd.DataFrame:
     return out.astype({"league_id": "Int64"} | dict.fromkeys([*RATED_COLUMNS[4:], "rating"], "Int32"))
 
 
-def elo_inputs(rateable: DataFrame, years_per_range: int = YEARS_PER_RANGE) -> DataFrame:
+def elo_inputs(rateable: DataFrame, years_per_range: int = YEARS_PER_RANGE, carried: Iterable[Column] = ()) -> DataFrame:
     """The fold's inputs: game key, team ids, home outcome and date range."""
     h, a = F.col("score_home"), F.col("score_away")
     return rateable.select(
@@ -97,6 +101,7 @@ def elo_inputs(rateable: DataFrame, years_per_range: int = YEARS_PER_RANGE) -> D
         F.col("team_away_id").alias("away"),
         F.when(h > a, 1.0).when(h == a, 0.5).otherwise(0.0).alias("outcome"),
         F.floor(F.year("game_date") / years_per_range).cast("int").alias("date_range"),
+        *carried,
     )
 
 
@@ -148,3 +153,50 @@ def elo_ratings(
             + [f"{c} int" for c in RATED_COLUMNS[4:]]
         ))
     return spark.read.parquet(f"{run}/ratings").filter(F.col("team").isNull()).select(*RATED_COLUMNS)
+
+
+def _expected_scores(most: int) -> np.ndarray:
+    """``expected_score`` of every whole rating difference from -``most`` to ``most``."""
+    return np.array([expected_score(d, 0) for d in range(-most, most + 1)])
+
+
+def tune_sorted(batches: Iterable[pd.DataFrame], steps: range = TRIED_STEPS, advantages: range = TRIED_ADVANTAGES, start: int = ELO_START) -> Iterator[pd.DataFrame]:
+    """Fold games, league by league and in order, once for all ``steps``, and sum each
+    pair's squared errors. Only the current league's ratings and sums are held."""
+    k, extra, most = np.array(steps), np.array(advantages), 8192
+    scores = _expected_scores(most)
+
+    def chance(difference: np.ndarray) -> np.ndarray:
+        return scores[np.clip(difference, -most, most) + most]
+
+    league, games, errors, ratings = None, 0, 0.0, {}
+
+    def finished() -> pd.DataFrame:
+        tried = pd.MultiIndex.from_product([steps, advantages], names=["k", "advantage"]).to_frame(index=False)
+        return tried.assign(league_id=league, games=games, squared_error=np.ravel(errors / games))[["league_id", "k", "advantage", "games", "squared_error"]]
+
+    for batch in batches:
+        for of, h, a, s, neutral in zip(*(batch[c] for c in ("league_id", "home", "away", "outcome", "neutral")), strict=True):
+            if of != league:
+                if games:
+                    yield finished()
+                league, games, errors, ratings = of, 0, 0.0, {}
+            rh, ra = (ratings.get(team, np.full(len(k), start)) for team in (h, a))
+            shift = k * (s - chance(rh - ra))
+            ratings[h], ratings[a] = np.rint(rh + shift).astype(int), np.rint(ra - shift).astype(int)
+            errors = errors + (chance((rh - ra)[:, None] + (0 if neutral else extra)) - s) ** 2
+            games += 1
+    if games:
+        yield finished()
+
+
+def elo_tuning(rateable: DataFrame) -> DataFrame:
+    """Mean squared error of the home-win probability per league, step size ``k`` and home
+    ``advantage`` (none at neutral sites), with the ``best`` pair of each league.
+
+    The advantage changes the prediction, never the ratings."""
+    rows = elo_inputs(rateable, carried=[F.coalesce("stadium_neutral", F.lit(False)).alias("neutral")])
+    ordered = rows.repartition("league_id").sortWithinPartitions("league_id", "game_date", "team_home", "team_away")
+    found = ordered.mapInPandas(lambda batches: tune_sorted(batches), "league_id long, k int, advantage int, games long, squared_error double")
+    rank = F.row_number().over(Window.partitionBy("league_id").orderBy("squared_error", "k", "advantage"))
+    return found.withColumn("best", rank == 1)

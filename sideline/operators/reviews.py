@@ -1,14 +1,16 @@
 """Reviews of ratings and betting lines: how well probabilities match results, how
-ratings drift, how lines move and pay out, and where each team's season is heading."""
+ratings drift, how lines move and pay out, which bets a correction changes, how teams
+fare against each other, and where each team's season is heading."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sideline.functions import lines
 from sideline.functions.normal import win_probability
 from sideline.operators.dimensions import attach_team_columns, team_lookup
+from sideline.operators import games as g
 from sideline.operators.elo import ELO_START
 from sideline.operators.picks import HOME_ADVANTAGE
 
@@ -129,3 +131,63 @@ def projected_standings(upcoming: DataFrame, team_state: DataFrame, team_games:
         *TEAM_SEASON, won.alias("wins_so_far"), "games_left", "expected_wins",
         (won + F.col("expected_wins")).alias("projected_wins"),
     )
+
+
+def resettled_bets(played: DataFrame, first: DataFrame) -> DataFrame:
+    """Winner, spread and total bets whose result differs between a game's first and its
+    current score, one row each.
+
+    ``first`` comes from first_scores. Both scores are settled on the current line, each
+    side by its own margin; a bet without a line has no result and no row. Only games with
+    a changed score are settled."""
+    changed = (F.col("first_score_home") != F.col("score_home")) | (F.col("first_score_away") != F.col("score_away"))
+    games = played.join(first, GAME_KEY).filter(changed)
+    now = ["score_home", "score_away"]
+    both = games.select("*", F.posexplode(F.array(
+        F.struct(F.col("first_score_home").alias("home"), F.col("first_score_away").alias("away")),
+        F.struct(F.col("score_home").alias("home"), F.col("score_away").alias("away")),
+    )).alias("version", "score")).withColumns({f"now_{c}": F.col(c) for c in now})
+    both = both.withColumns({"score_home": F.col("score.home"), "score_away": F.col("score.away")})
+    settled = g.with_totals(g.with_results(g.with_spread_settlement_corrected(both)))
+    bets = {"winner": "home_result", "spread": "home_spread_result", "total": "over_under_result"}
+    rows = settled.select(
+        *GAME_KEY, "first_score_home", "first_score_away", *[F.col(f"now_{c}").alias(c) for c in now], "delivered_at", "version",
+        F.inline(F.array(*[F.struct(F.lit(bet).alias("bet"), F.col(c).alias("result")) for bet, c in bets.items()])),
+    )
+    kept = ["first_score_home", "first_score_away", *now]
+    found = rows.groupBy(*GAME_KEY, "bet", *kept, F.col("delivered_at").alias("corrected_at")).agg(
+        F.max(F.when(F.col("version") == 0, F.col("result"))).alias("first_result"),
+        F.max(F.when(F.col("version") == 1, F.col("result"))).alias("result"),
+    )
+    return found.filter("first_result != result").select(*GAME_KEY, "bet", *kept, "first_result", "result", "corrected_at")
+
+
+def head_to_head(games: DataFrame) -> DataFrame:
+    """The series of every two teams that met: games, wins, ties, points, the last meeting
+    and how many of the latest meetings its winner won in a row (null and 0 after a tie).
+
+    ``games`` are scored games with team ids. Teams are ordered by id, whichever was at home.
+    Two teams meet at most a few times a season, so a series is short."""
+    home, away = F.col("team_home_id"), F.col("team_away_id")
+    first = home < away
+    games = games.filter(home != away).select(
+        "league_id", F.least(home, away).alias("team_a"), F.greatest(home, away).alias("team_b"),
+        F.when(first, F.col("score_home")).otherwise(F.col("score_away")).alias("points_a"),
+        F.when(first, F.col("score_away")).otherwise(F.col("score_home")).alias("points_b"),
+        F.struct("game_date", "team_home", "team_away").alias("order"),
+    )
+    a, b = F.col("points_a"), F.col("points_b")
+    pair = ["league_id", "team_a", "team_b"]
+    latest = Window.partitionBy(*pair).orderBy(F.desc("order"))
+    games = games.withColumn("winner", F.when(a > b, F.col("team_a")).when(a < b, F.col("team_b")))
+    games = games.withColumn("streak_team", F.first("winner").over(latest))
+    # False from the first meeting back that another team won or nobody did.
+    same = F.coalesce(F.col("winner") == F.col("streak_team"), F.lit(False))
+    games = games.withColumn("in_streak", F.min(same).over(latest))
+    return games.groupBy(*pair).agg(
+        F.count("*").alias("games"),
+        F.count(F.when(a > b, 1)).alias("wins_a"), F.count(F.when(a < b, 1)).alias("wins_b"), F.count(F.when(a == b, 1)).alias("ties"),
+        F.sum(a.cast("long")).alias("points_a"), F.sum(b.cast("long")).alias("points_b"),
+        F.max("order.game_date").alias("last_game_date"),
+        F.max("streak_team").alias("streak_team"), F.count(F.when(F.col("in_streak"), 1)).alias("streak"),
+    )

@@ -134,6 +134,14 @@ def line_versions(feed: DataFrame) -> DataFrame:
     return rows.groupBy(*GAME_KEY).agg(*picked)
 
 
+def first_scores(feed: DataFrame) -> DataFrame:
+    """Per game key with a result, the score of the earliest delivered version that has
+    both, in the order used for the current game."""
+    rows = usable_game_rows(feed).filter(F.col("score_home").isNotNull() & F.col("score_away").isNotNull())
+    first = rows.groupBy(*GAME_KEY).agg(F.min_by(F.struct("score_home", "score_away"), F.col("_order")).alias("s"))
+    return first.select(*GAME_KEY, F.col("s.score_home").alias("first_score_home"), F.col("s.score_away").alias("first_score_away"))
+
+
 def read_csv_feed(spark: SparkSession, path: str) -> DataFrame:
     """Raw deliveries from a headered CSV file or a landing folder of them.
 

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from sideline import jobs
 from sideline.models.betting import confusion_counts
 from sideline.operators import reviews
+from sideline.operators.games import with_results
+from sideline.operators.picks import elo_by_side
+from sideline.operators.reviews import head_to_head
+from sideline.plans.game_data import GameData, GameHistoryData
 from sideline.sources.feed import current_games, current_games_from_csv, game_history
 from sideline.sources.tables import GAME_FEED, read_table
 
@@ -113,3 +117,33 @@ def test_confusion_counts_include_zeros(spark):
     got = {(r["actual"], r["predicted"]): (r["games"], r["accuracy"]) for r in confusion_counts(rows, "label", ["Over", "Under"]).collect()}
     assert got == {("Over", "Over"): (2, 2 / 3), ("Over", "Under"): (1, 2 / 3), ("Under", "Over"): (0, 2 / 3), ("Under", "Under"): (0, 2 / 3)}
     assert {r["accuracy"] for r in confusion_counts(rows.limit(0), "label", ["Over", "Under"]).collect()} == {None}
+
+
+def test_series_between_two_teams(spark):
+    # Results made up for the test: (day, home, home score, away score, away).
+    series = [(1, "B", 10, 20, "A"), (2, "A", 7, 7, "B"), (3, "B", 1, 3, "A"), (3, "A", 9, 0, "B"), (1, "a", 3, 0, "Z"), (2, "Z", 5, 5, "a"), (4, "C", 1, 0, "C")]
+    rows = [(1, dt.date(2000, 1, day), home, away, home, away, a, b) for day, home, a, b, away in series]
+    games = spark.createDataFrame(rows, "league_id long, game_date date, team_home string, team_away string, team_home_id string, team_away_id string, score_home int, score_away int")
+    found = {tuple(r)[1:3]: tuple(r)[3:] for r in head_to_head(games).collect()}
+    assert found == {
+        ("A", "B"): (4, 3, 0, 1, 39, 18, dt.date(2000, 1, 3), "A", 2),
+        ("Z", "a"): (2, 0, 1, 1, 5, 8, dt.date(2000, 1, 2), None, 0),
+    }
+
+
+def test_series_hold_every_game(spark, small_tables):
+    series = jobs.head_to_head(spark, small_tables)
+    sums = series.agg(F.sum("games"), F.sum(F.col("wins_a") + F.col("wins_b") + F.col("ties"))).first()
+    played = GameHistoryData(spark, small_tables, keep=False).played.filter("team_home_id != team_away_id").count()
+    assert tuple(sums) == (played, played) and played > 0
+
+
+def test_tuning_agrees_with_the_published_ratings(spark, small_tables):
+    found = jobs.elo_tuning(spark, small_tables)
+    credit = F.col("home_win_credit")
+    games = elo_by_side(with_results(GameData(spark, small_tables).rated_played))
+    wanted = {r.league_id: (r.n, r.e) for r in games.groupBy("league_id").agg(F.count("*").alias("n"), F.avg((F.col("home_win_prob") - credit) ** 2).alias("e")).collect()}
+    published = {r.league_id: (r.games, r.squared_error) for r in found.filter("k = 100 and advantage = 55").collect()}
+    assert published.keys() == wanted.keys() and all(published[key] == pytest.approx(wanted[key], abs=1e-6) for key in wanted)
+    leagues = found.groupBy("league_id").agg(F.count("*"), F.sum(F.col("best").cast("int")), F.min("squared_error"), F.max(F.when(F.col("best"), F.col("squared_error"))))
+    assert all(row[1:3] == (525, 1) and row[3] == row[4] for row in map(tuple, leagues.collect()))
