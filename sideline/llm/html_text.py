@@ -73,7 +73,8 @@ class _Builder(HTMLParser):
         if tag in _SAME_LEVEL:
             self._close(_SAME_LEVEL[tag], {"ul", "ol", "dl", "table", "select"})
         if tag in _VOID:
-            self.at.parts.append(" ")
+            # Of the tags without content, only these break a word.
+            self.at.parts.append(" " if tag in ("br", "hr") else "")
             return
         node = Node(tag, attrs, self.at)
         self.at.children.append(node)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sideline.llm.cuckoo import CuckooFilter
+from sideline.llm.sides import sent_if_small
 from sideline.session import materialize
 
 MIN_CHARS = 20
@@ -54,6 +55,13 @@ def references(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return rows.mapInPandas(run, f"doc_id {docs.schema[id_col].dataType.simpleString()}, keys array<binary>")
 
 
+def merge_repeated_ids(refs: DataFrame) -> DataFrame:
+    """One row for each ``doc_id``, so that rows that share one count as one document."""
+    repeated = materialize(refs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    merged = refs.join(repeated, "doc_id").groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("keys"))).alias("keys"))
+    return refs.join(repeated, "doc_id", "left_anti").unionByName(merged)
+
+
 def add_documents(refs: DataFrame, new: DataFrame) -> DataFrame:
     """References after inserting those of other documents; a known id is replaced."""
     return remove_documents(refs, new).unionByName(new)
@@ -151,7 +159,7 @@ def drop_repeated_lines(
     columns of these names. A null text is one empty line and comes back empty.
     Rows that share an id are kept or cut alike. Rows with a null id stay whole."""
     if refs is None:
-        refs = materialize(references(docs, id_col, text_col, min_chars), "line-references")
+        refs = merge_repeated_ids(materialize(references(docs, id_col, text_col, min_chars), "line-references"))
     repeated = materialize(repeated_keys(refs, min_docs), "repeated-lines")
     shards = 1 + repeated.count() // SHARD_KEYS
     filters = materialize(build_filters(repeated, shards), "line-filters")
@@ -170,7 +178,8 @@ def drop_repeated_lines(
         return pd.DataFrame(out, columns=["text", "n_lines", "n_dropped"])
 
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc_id"))
-    rows = rows.join(materialize(drops, "dropped-lines"), "doc_id", "left")
+    drops = sent_if_small(materialize(drops, "dropped-lines"), 16 * F.size("drop") + 16)
+    rows = rows.join(drops, "doc_id", "left")
     rows = rows.select("row", cut(F.col("row").getField(text_col), "drop").alias("cut"))
     made = {text_col: "text", "n_lines": "n_lines", "n_dropped": "n_dropped"}
     old = [F.col("row").getField(c).alias(c) if c != text_col else F.col("cut.text").alias(c) for c in docs.columns if c not in ("n_lines", "n_dropped")]

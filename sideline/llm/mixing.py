@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,22 +24,11 @@ SEED = 17
 DRAW_BUCKETS = 256
 KNAPSACK_WORDS = 1 << 16
 MOST_KNAPSACK_WORDS = 1 << 25
-_IN_WORD = np.ones(256, dtype=bool)
-_IN_WORD[list(b" \t\n\x0b\x0c\r")] = False
 
 
 def count_words(text: Column) -> Column:
     """Runs of anything but ASCII white space; null has none."""
-
-    @F.arrow_udf("long")
-    def run(texts: pa.Array) -> pa.Array:
-        def count(text: str | None) -> int:
-            inside = _IN_WORD[np.frombuffer((text or "").encode(), dtype=np.uint8)]
-            return int(np.count_nonzero(inside[1:] > inside[:-1])) + bool(len(inside) and inside[0])
-
-        return pa.array([count(text.as_py()) for text in texts], pa.int64())
-
-    return run(text)
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^ \t\n\x0B\f\r]+")), F.lit(0)).cast("long")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], budget: float, most_copies: int) -> DataFrame:

@@ -102,7 +102,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "warc")
     warc.write_archives(_table(spark, tables_dir, "pages"), folder)
     found = warc.read_archives(spark, folder)
-    ids = {name: F.regexp_extract(name, r"(\d+)$", 1).cast("long") for name in ("record_id", "refers_to")}
+    ids = {name: F.col(name).try_cast("long") for name in ("record_id", "refers_to")}
     return found.select(ids["record_id"].alias("page_id"), "payload_bytes", "payload_digest", "record_type", ids["refers_to"].alias("refers_to"))
 
 

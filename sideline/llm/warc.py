@@ -16,6 +16,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from hashlib import sha1
+from itertools import islice
 from typing import NamedTuple
 
 import pandas as pd
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from sideline.session import materialize
 
 RECORDS_PER_FILE = 10_000
+RECORDS_TOGETHER = 500
 CHUNK = 1 << 16
 EMPTY_MEMBER = bytes.fromhex("1f8b080000000000000303000000000000000000")
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -138,24 +140,22 @@ def _page_record(page_id: str | None, url: str | None, html: str | None, revisit
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """A row for each record: ``record_id``, ``record_type``, ``url``,
     ``payload_digest``, ``payload_bytes``, ``refers_to`` and the ``payload``, null
-    for revisits. A broken archive fails the job. An archive is read as a whole by
-    one task, so ``records_per_file`` bounds its memory."""
+    for revisits. A broken archive fails the job.
+
+    Archives of ``write_archives`` are read record by record, and a large one by several
+    tasks. Others are read too, each as a whole by one task."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for data in frame["content"]:
-                held = []
-                for record in read_records(data):
-                    held.append(_row(record))
-                    if len(held) == 1000:
-                        yield pd.DataFrame(held, columns=names)
-                        held = []
-                if held:
-                    yield pd.DataFrame(held, columns=names)
+            records = (_row(record) for data in frame["content"] for record in read_records(data))
+            while held := list(islice(records, RECORDS_TOGETHER)):
+                yield pd.DataFrame(held, columns=names)
 
     names = ["record_id", "record_type", "url", "payload_digest", "payload_bytes", "refers_to", "payload"]
     schema = "record_id string, record_type string, url string, payload_digest string, payload_bytes long, refers_to string, payload binary"
-    return spark.read.format("binaryFile").load(folder).select("content").mapInPandas(run, schema)
+    # What stands between two separators is one record, or a whole archive without any.
+    parts = spark.read.option("encoding", "ISO-8859-1").option("lineSep", EMPTY_MEMBER.decode("latin-1")).text(folder)
+    return parts.select(F.col("value").cast("binary").alias("content")).mapInPandas(run, schema)
 
 
 def _row(record: Record) -> tuple:

@@ -1,5 +1,7 @@
 """Line dedup, tokens, archives, mixing, page texts and the two classifiers."""
 
+import base64
+import hashlib
 import os
 import zlib
 from collections import Counter, defaultdict
@@ -12,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sideline.llm import bpe, html_text, line_dedup, mixing, quality, toxicity, warc
+from sideline.llm import bpe, html_text, line_dedup, mixing, quality, queries, toxicity, warc
 from sideline.llm.cuckoo import CuckooFilter
 
 LONG = "A line of more than twenty characters"
@@ -221,3 +223,40 @@ def test_texts_judged_in_runs_keep_their_places(monkeypatch):
     assert len(runs) > 1
     assert sorted(i for run in runs for i in run) == list(range(len(texts)))
     assert [run.tolist() for run in toxicity._runs(pa.array([], pa.string()))] == [[]]
+
+
+def test_archived_pages_of_any_size_and_id(spark, tmp_path, monkeypatch):
+    """One archive that several tasks read, one of another writer, and pages with odd ids."""
+    noise = [os.urandom(30_000).hex() for _ in range(40)]
+    rows = [(i - 20, f"u{i}", html, "x") for i, html in enumerate([*noise, noise[3], None, "", "a\x00b"])]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, record_id string").coalesce(1)
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        found = {r.page_id: r for r in queries.archived_pages(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(found) == len(rows)
+    last = {html or "": page_id for page_id, _, html, _ in rows}
+    for page_id, _, html, _ in rows:
+        data, row = (html or "").encode(), found[page_id]
+        assert (row.payload_bytes, row.payload_digest) == (len(data), base64.b32encode(hashlib.sha1(data).digest()).decode())
+        assert row.refers_to == (None if last[html or ""] == page_id else last[html or ""])
+        assert row.record_type == ("response" if row.refers_to is None else "revisit")
+    foreign = tmp_path / "foreign"
+    foreign.mkdir()
+    headers = {"WARC-Type": "response", "WARC-Target-URI": "u", "WARC-Payload-Digest": f"sha1:{warc.digest(b'block')}", "X-Payload-Length": "5"}
+    (foreign / "one.warc").write_bytes(b"".join(warc.pack({**headers, "WARC-Record-ID": f"<urn:page:{i}>"}, b"block") for i in range(3)))
+    assert [r.record_id for r in warc.read_archives(spark, str(foreign)).collect()] == ["0", "1", "2"]
+
+
+def test_words_are_broken_by_line_breaks_only():
+    top = html_text.parse("data<wbr>base<br>next<img src=x>one")
+    assert html_text.text_of(top, {id(node) for node in html_text.nodes_of(top)}) == "database nextone"
+
+
+def test_rows_that_share_an_id_are_one_document(spark):
+    docs = spark.createDataFrame([(1, LONG), (1, LONG), (2, LONG), (3, "other")], "doc_id long, text string")
+    assert {r.n_dropped for r in line_dedup.drop_repeated_lines(docs).collect()} == {0}
+    docs = docs.union(spark.createDataFrame([(5, LONG)], docs.schema))
+    assert sorted((r.doc_id, r.n_dropped) for r in line_dedup.drop_repeated_lines(docs).collect()) == [(1, 1), (1, 1), (2, 1), (3, 0), (5, 0)]
