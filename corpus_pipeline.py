@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sideline.llm import bpe, line_dedup, mixing, near_text, toxicity
+from sideline.llm.sides import sent_if_small
 from sideline.session import materialize
 
 TOXIC_FROM = 0.7
@@ -32,13 +33,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that of the smallest id, of each group of near-duplicates."""
     groups = near_text.near_duplicates(docs)
-    return docs.join(materialize(groups.where("doc_id != component_id").select("doc_id"), "near-duplicates"), "doc_id", "left_anti").select(*docs.columns)
+    gone = materialize(groups.where("doc_id != component_id").select("doc_id"), "near-duplicates")
+    return docs.join(sent_if_small(gone, F.lit(16)), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it."""
     copies = mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").alias("copies")).where("copies > 0")
-    mixed = docs.select(F.struct("*").alias("row")).join(materialize(copies, "copies"), F.col("row.doc_id").eqNullSafe(F.col("id")))
+    copies = sent_if_small(materialize(copies, "copies"), F.lit(24))
+    mixed = docs.select(F.struct("*").alias("row")).join(copies, F.col("row.doc_id").eqNullSafe(F.col("id")))
     return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
