@@ -143,8 +143,12 @@ def mix_sources(
         total, target = int((lengths * counts).sum()), round(frame["target"].iat[0])
         full = min(target // total, most_copies) if total else 0
         rest = target - full * total if full < most_copies else 0
-        picked = fill(lengths, counts, rest, seed + int(frame["source_no"].iat[0])) if total else 0 * counts
-        return frame.assign(full=full, picked=picked)[["source_no", "size", "full", "picked"]]
+        draw = seed + int(frame["source_no"].iat[0])
+        taken = full * counts + (fill(lengths, counts, rest, draw) if total else 0)
+        # With all documents in, a few very long ones may leave no way to the target.
+        if min(target, most_copies * total) - int((lengths * taken).sum()) > target / 1000:
+            taken = max(taken, fill(lengths, most_copies * counts, target, draw), key=lambda t: int((lengths * t).sum()))
+        return frame.assign(full=taken // counts, picked=taken % counts)[["source_no", "size", "full", "picked"]]
 
     lengths = rows.where("size > 0").groupBy("source_no", "size").agg(F.count("*").alias("docs"), F.first("target").alias("target"))
     plans = lengths.groupBy("source_no").applyInPandas(plan, "source_no int, size long, full long, picked long")

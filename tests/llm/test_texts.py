@@ -260,3 +260,11 @@ def test_rows_that_share_an_id_are_one_document(spark):
     assert {r.n_dropped for r in line_dedup.drop_repeated_lines(docs).collect()} == {0}
     docs = docs.union(spark.createDataFrame([(5, LONG)], docs.schema))
     assert sorted((r.doc_id, r.n_dropped) for r in line_dedup.drop_repeated_lines(docs).collect()) == [(1, 1), (1, 1), (2, 1), (3, 0), (5, 0)]
+
+
+def test_mix_leaves_short_documents_out_for_a_long_one(spark):
+    """With every document in once, no second copy of the long one would fit."""
+    rows = [(i, "w " * 62, "ab"[i % 2]) for i in range(480)] + [(1000, "w " * 30_002, "a")]
+    mix = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    for row in mix.groupBy("target").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"), F.max("copies").alias("copies")).collect():
+        assert row.taken == pytest.approx(row.target, abs=62) and row.copies == 2
