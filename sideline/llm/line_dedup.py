@@ -18,11 +18,13 @@ from collections.abc import Iterator
 from hashlib import md5
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sideline.llm.cuckoo import CuckooFilter
 from sideline.llm.sides import sent_if_small
+from sideline.llm.words import each_text, tidy
 from sideline.session import materialize
 
 MIN_CHARS = 20
@@ -30,6 +32,7 @@ MIN_DOCS = 3
 SHARD_KEYS = 1 << 16
 BROADCAST_BYTES = 32 << 20
 PROBED_ROWS = 1 << 18
+TEXTS_TOGETHER = 512
 _SPACE = " \t\n\x0b\x0c\r"
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -46,13 +49,16 @@ def references(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """``doc_id`` and the distinct line ``keys`` of each document that has any.
     Rows with a null id are left out."""
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            keys = [list({line_key(x, min_chars) for x in (text or "").split("\n")} - {None}) for text in frame["text"]]
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "keys": keys})[[bool(k) for k in keys]]
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS_TOGETHER):
+                part = batch.slice(start, TEXTS_TOGETHER)
+                keys = [list({line_key(x, min_chars) for x in (text or "").split("\n")} - {None}) for text in each_text(part["text"])]
+                rows = pa.RecordBatch.from_pydict({"doc_id": part["doc_id"], "keys": pa.array(keys, pa.list_(pa.binary()))})
+                yield rows.filter(pa.array([bool(k) for k in keys], pa.bool_()))
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
-    return rows.mapInPandas(run, f"doc_id {docs.schema[id_col].dataType.simpleString()}, keys array<binary>")
+    return rows.mapInArrow(tidy(run), f"doc_id {docs.schema[id_col].dataType.simpleString()}, keys array<binary>")
 
 
 def merge_repeated_ids(refs: DataFrame) -> DataFrame:
@@ -166,16 +172,21 @@ def drop_repeated_lines(
     drops = may_repeat(refs, filters, shards).join(repeated, "key").where("doc_id != keeper")
     drops = drops.groupBy("doc_id").agg(F.collect_set("key").alias("drop"))
 
-    @F.pandas_udf("text string, n_lines long, n_dropped long")
-    def cut(texts: pd.Series, drop: pd.Series) -> pd.DataFrame:
-        out = []
-        for text, keys in zip(texts, drop, strict=True):
-            found = kept = (text or "").split("\n")
-            if keys is not None:
-                gone = {bytes(k) for k in keys}
-                kept = [x for x in found if line_key(x, min_chars) not in gone]
-            out.append(("\n".join(kept), len(found), len(found) - len(kept)))
-        return pd.DataFrame(out, columns=["text", "n_lines", "n_dropped"])
+    cut_type = pa.struct([("text", pa.string()), ("n_lines", pa.int64()), ("n_dropped", pa.int64())])
+
+    @F.arrow_udf("text string, n_lines long, n_dropped long")
+    @tidy
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, drop in batches:
+            for start in range(0, len(texts), TEXTS_TOGETHER):
+                out = []
+                for text, keys in zip(each_text(texts.slice(start, TEXTS_TOGETHER)), drop.slice(start, TEXTS_TOGETHER).to_pylist(), strict=True):
+                    found = kept = (text or "").split("\n")
+                    if keys is not None:
+                        gone = set(keys)
+                        kept = [x for x in found if line_key(x, min_chars) not in gone]
+                    out.append({"text": "\n".join(kept), "n_lines": len(found), "n_dropped": len(found) - len(kept)})
+                yield pa.array(out, cut_type)
 
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc_id"))
     drops = sent_if_small(materialize(drops, "dropped-lines"), 16 * F.size("drop") + 16)
