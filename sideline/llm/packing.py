@@ -27,7 +27,7 @@ SEQUENCE_TOKENS = 4096
 END_ID = 2
 ENCODED_TOGETHER = 1 << 14
 # A sequence id holds its bucket, its task and its place in the two.
-_BUCKET_BITS, _TASK_BITS = 59, 35
+_BUCKET_BITS, _TASK_BITS = 58, 35
 
 
 def read_tokenizer(path: str | None = None) -> str:
