@@ -87,3 +87,15 @@ def test_approximate_medians_within_rank_error(spark, small_tables):
         lo, hi = 0.5 * n - 0.01 * n, 0.5 * n + 0.01 * n
         middle = {(n + 1) // 2, n // 2 + 1}
         assert any(lo <= r <= hi or r in middle for r in ranks), (f, got["median"])
+
+
+def test_picks_hold_nothing_in_memory(spark, small_tables):
+    held = spark.sparkContext._jsc.getPersistentRDDs
+    before = held().size()
+    data = GameData(spark, small_tables)
+    assert report.report_games(data).count() > 0
+    assert held().size() == before
+    # Both sides' form follows from the same windows as the whole form table.
+    columns = ["league_id", "team", "game_date", "elo_post", "avg_pts_for_last16", "avg_pts_for_lag16", "offense_type", "defense_type"]
+    slim, whole = data.scoring_form.select(*columns), data.form.select(*columns)
+    assert slim.exceptAll(whole).isEmpty() and whole.exceptAll(slim).isEmpty()
