@@ -113,6 +113,13 @@ COVER_NUMERIC = ["division_game", "home_favorite", "first_week", "is_sunday", "g
                  "home_elo_pre", "away_elo_pre", *LAGGED, *WEATHER]
 
 
+# Everything that the three models read.
+MODEL_COLUMNS = list(dict.fromkeys([
+    *KEY, "part", "over_under_result", "home_spread_result", "away_spread_result", "team_favorite_id", "team_home_id",
+    "score_home", "score_away", *TOTAL_NUMERIC, *UNIT_TYPES, *(c for c in COVER_NUMERIC + MARGIN_NUMERIC if c != "home_favorite"),
+]))
+
+
 def tree_summary(name: str, tree: Tree) -> list[tuple]:
     """Depth, node count, a rule for each node and the importances of a fitted tree."""
     depth = max((node.number.bit_length() - 1 for node in tree.nodes), default=0)

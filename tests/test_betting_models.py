@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sideline.models import betting as bet
+from sideline.models import trees
 from sideline.models.trees import fit_tree
 
 
@@ -71,6 +72,14 @@ def test_rows_without_signal_classes_or_labels(signal):
     assert fit_tree(signal.where("label is null"), "label", ["rating"], []).nodes == []
 
 
+def test_only_nodes_that_may_pay_are_grown(spark, monkeypatch):
+    levels, count = [], trees._class_counts
+    monkeypatch.setattr(trees, "_class_counts", lambda rows, grown, level, *sizes: levels.append(len(level)) or count(rows, grown, level, *sizes))
+    noise = spark.range(20000).selectExpr("rand(1) as a", "rand(2) as b", "if(rand(3) < 0.5, 'Over', 'Under') as label").localCheckpoint()
+    check_laws(fit_tree(noise, "label", ["a", "b"], [], complexity=0.05), noise, "label", 0.05)
+    assert levels[0] == 1 and max(levels) <= 1 / 0.05
+
+
 def test_class_statistics_by_hand(spark):
     counts = [("m", "a", "a", 30), ("m", "a", "b", 10), ("m", "b", "a", 20), ("m", "b", "b", 40), ("flat", "a", "a", 6), ("flat", "a", "b", 0), ("flat", "b", "a", 4), ("flat", "b", "b", 0)]
     rows = spark.createDataFrame(counts, "model string, actual string, predicted string, games long")
