@@ -1,15 +1,19 @@
 """Near-duplicates of texts and vectors against comparing all pairs."""
 
+import glob
 import random
 import re
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sideline.llm.components import connected_components
 from sideline.llm.near_text import least_matches, near_duplicates
 from sideline.llm.near_vectors import near_vectors
 from sideline.llm.search import search
+from sideline.session import checkpoint_root
 
 
 def smallest_reachable(ids, linked):
@@ -121,3 +125,16 @@ def test_search_matches_scoring_every_document(spark):
     for i in range(0, len(split), 20):
         best = sorted((s for d in split if (s := score(split[i], d)) > 0), reverse=True)[:5]
         assert got.get(i, []) == pytest.approx(best, rel=1e-5)
+
+
+def test_each_large_index_row_has_a_file_of_its_own(spark):
+    """Written together, the shards of a large partition would all be held in memory."""
+    words = F.sequence(F.col("id") * 40_000, F.col("id") * 40_000 + 39_999).cast("array<string>")
+    docs = spark.range(0, 60, 1, 1).select(F.col("id").alias("doc_id"), F.array_join(words, " ").alias("text"))
+    root = checkpoint_root(spark)
+    before = set(glob.glob(f"{root}/search-index-*"))
+    found = search(docs, docs.where("doc_id % 20 = 3").withColumnRenamed("doc_id", "query_id"), k=2)
+    assert [(r.query_id, r.doc_id) for r in found.orderBy("query_id").collect()] == [(3, 3), (23, 23), (43, 43)]
+    (folder,) = set(glob.glob(f"{root}/search-index-*")) - before
+    rows = [pq.read_metadata(file).num_rows for file in glob.glob(f"{folder}/*.parquet")]
+    assert len(rows) > 1 and set(rows) <= {0, 1}
