@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -175,73 +175,97 @@ def fit_tree(
     if len(classes.labels) == 1:
         return Tree([Node(1, None, train.count(), classes.labels[0], 0, None, None)], F.lit(classes.labels[0]))
     rows = predictors.numbered(classes.transform(train), "_label").withColumn("_label", F.col("_label").cast("short"))
-    grown = _grow(materialize(rows, "tree-rows"), predictors, len(classes.labels), complexity, least_split, least_leaf, depth)
+    rows = materialize(_packed(rows, len(predictors.names), len(classes.labels)), "tree-rows")
+    grown = _grow(rows, predictors, len(classes.labels), complexity, least_split, least_leaf, depth)
     kept = _prune(grown, complexity, least_split)
     nodes = sorted(_read(grown, kept, predictors, classes.labels))
     return Tree(nodes, _predict(grown, kept, predictors, classes.labels))
 
 
+def _packed(rows: DataFrame, features: int, classes: int) -> DataFrame:
+    """Rows in blocks: a matrix of their numbers, the class last, and the games of each
+    class. Every level reads all rows, and blocks reach Python much faster."""
+    names = [*(f"_{i}" for i in range(features)), "_label"]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in names]).astype(np.int16)
+            games = np.bincount(codes[:, -1], minlength=classes)
+            yield pa.RecordBatch.from_pydict({"codes": [codes.tobytes()], "games": [games.tolist()]})
+
+    return rows.mapInArrow(pack, "codes binary, games array<long>")
+
+
 def _grow(rows: DataFrame, predictors: _Predictors, classes: int, complexity: float, least_split: int, least_leaf: int, depth: int) -> list[_Grown]:
     """Split level by level every node that may pay for another leaf."""
-    found = dict(rows.groupBy("_label").count().collect())
-    grown = [_Grown(np.array([found.get(c, 0) for c in range(classes)]))]
+    grown = [_Grown(np.array(rows.agg(*[F.sum(F.get("games", F.lit(c))) for c in range(classes)]).first()))]
     price = complexity * _errors(grown[0])
 
     def hopeful(at: int) -> bool:
         return _errors(grown[at]) > price and grown[at].counts.sum() >= least_split
 
-    level = [at for at in (0,) if hopeful(at)]
+    level = counted = [at for at in (0,) if hopeful(at)]
+    tables: dict[int, np.ndarray] = {}
+    families: list[tuple[int, int, int]] = []
     for _ in range(depth):
         if not level:
             break
-        below = []
-        for at, counts in zip(level, _class_counts(rows, grown, level, len(predictors.names), predictors.ranges(), classes), strict=True):
+        found = _class_counts(rows, grown, counted, len(predictors.names), predictors.ranges(), classes)
+        # Only the smaller of two children is counted: the larger has the rest of its parent.
+        smaller = dict(zip(counted, found, strict=True))
+        tables = smaller | {large: tables[parent] - smaller[small] for parent, small, large in families}
+        below, families = [], []
+        for at in level:
             node = grown[at]
-            node.split, left = _best_split(counts, predictors, least_leaf)
+            node.split, left = _best_split(tables[at], predictors, least_leaf)
             if node.split:
                 node.children = (len(grown), len(grown) + 1)
                 grown += [_Grown(left), _Grown(node.counts - left)]
-                below += [child for child in node.children if hopeful(child)]
-        level = below
+                hopes = [child for child in node.children if hopeful(child)]
+                if hopes:
+                    families.append((at, *sorted(node.children, key=lambda child: grown[child].counts.sum())))
+                    below += hopes
+        level, counted = below, [small for _, small, _ in families]
     return grown
 
 
-def _class_counts(rows: DataFrame, grown: list[_Grown], level: list[int], features: int, ranges: int, classes: int) -> np.ndarray:
-    """Rows by node of the ``level``, predictor, value range and class."""
-    shape = (len(level), features, ranges, classes)
+def _class_counts(rows: DataFrame, grown: list[_Grown], counted: list[int], features: int, ranges: int, classes: int) -> np.ndarray:
+    """Rows by node, for the ``counted`` nodes, predictor, value range and class."""
+    shape = (features, len(counted) * ranges * classes)
     feature = np.array([node.split.feature if node.split else -1 for node in grown])
     children = np.array([node.children for node in grown])
     goes_left = np.zeros((len(grown), ranges), dtype=bool)
     for at, node in enumerate(grown):
         if node.split:
             goes_left[at, node.split.left] = True
+    child = np.where(goes_left, children[:, :1], children[:, 1:])
     place = np.full(len(grown), -1)
-    place[level] = range(len(level))
+    place[counted] = range(len(counted))
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(np.prod(shape), dtype=np.int64)
-        for batch in batches:
-            label = batch["_label"].to_numpy().astype(np.int64)
-            codes = np.column_stack([batch[f"_{i}"].to_numpy() for i in range(features)]).astype(np.int64)
-            at = np.zeros(len(batch), dtype=np.int64)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape, dtype=np.int64)
+        for codes in (np.frombuffer(block.as_buffer(), np.int16).reshape(-1, features + 1) for batch in batches for block in batch["codes"]):
+            at = np.zeros(len(codes), dtype=np.int64)
             moving = np.flatnonzero(feature[at] >= 0)
             while len(moving):
                 here = at[moving]
-                left = goes_left[here, codes[moving, feature[here]]]
-                at[moving] = np.where(left, children[here, 0], children[here, 1])
-                moving = moving[feature[at[moving]] >= 0]
+                here = child[here, codes[moving, feature[here]]]
+                at[moving] = here
+                moving = moving[feature[here] >= 0]
             inside = np.flatnonzero(place[at] >= 0)
+            codes = codes[inside]
+            first, label = place[at[inside]] * ranges, codes[:, -1]
             for i in range(features):
-                cell = ((place[at[inside]] * features + i) * ranges + codes[inside, i]) * classes + label[inside]
-                total += np.bincount(cell, minlength=len(total))
+                total[i] += np.bincount((first + codes[:, i]) * classes + label, minlength=shape[1])
+        total = total.ravel()
         cells = np.flatnonzero(total)
-        yield pd.DataFrame({"cell": cells, "n": total[cells]})
+        yield pa.RecordBatch.from_pydict({"cell": cells, "n": total[cells]})
 
     counts = np.zeros(np.prod(shape), dtype=np.int64)
     # However many rows there are, the counts of one level are few.
-    summed = rows.mapInPandas(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    summed = rows.select("codes").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     counts[summed["cell"].to_numpy()] = summed["n"].to_numpy()
-    return counts.reshape(shape)
+    return counts.reshape(features, len(counted), ranges, classes).swapaxes(0, 1)
 
 
 def _gini(counts: np.ndarray) -> np.ndarray:

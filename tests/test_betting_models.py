@@ -35,6 +35,24 @@ def test_a_planted_signal_is_found_and_noise_pruned(signal):
     assert agreed > 0.99
 
 
+def test_only_the_smaller_of_two_children_is_counted(signal, monkeypatch):
+    asked, count = [], trees._class_counts
+
+    def watched(rows, grown, counted, *sizes):
+        found = count(rows, grown, counted, *sizes)
+        parents = {child: node for node in grown if node.split for child in node.children}
+        for at, table in zip(counted, found, strict=True):
+            assert (table.sum(1) == grown[at].counts).all()
+            assert at == 0 or 2 * grown[at].counts.sum() <= parents[at].counts.sum()
+        asked.append(len(counted))
+        return found
+
+    monkeypatch.setattr(trees, "_class_counts", watched)
+    tree = fit_tree(signal, "label", ["rating", "rain", "noise"], ["defense"])
+    check_laws(tree, signal, "label")
+    assert len(asked) > 2
+
+
 def check_laws(tree, rows, label, complexity=0.01):
     nodes = {node.number: node for node in tree.nodes}
     root = nodes[1]
