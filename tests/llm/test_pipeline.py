@@ -58,6 +58,11 @@ def test_each_stage_takes_effect(spark, folder, monkeypatch, most):
     assert sorted(row.text for row in seen["tokens"]) == sorted(row.text for row in seen["mix"])
 
 
+def test_tokens_are_encoded_and_decoded_one_after_the_other(spark, folder):
+    tokens = corpus_pipeline.tokenize(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert tokens._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_an_empty_table_stays_empty(spark, folder, tmp_path):
     for name in ("documents", "labels"):
         spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
