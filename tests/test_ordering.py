@@ -21,6 +21,15 @@ def test_positions_follow_the_order_without_gaps(spark):
     assert number_rows(made.limit(0), "day").count() == 0
 
 
+def test_numbering_sends_the_ranges_to_the_rows(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = number_rows(spark.range(100), "id")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 @pytest.mark.parametrize("ranges", [2, 1024])
 def test_medians_match_sorting(spark, ranges):
     rng = random.Random(2)
@@ -44,3 +53,10 @@ def test_sorted_timeline_files_hold_unbroken_ranges(spark, small_tables):
     assert [b - a + 1 for a, b, _ in spans] == [rows for _, _, rows in spans] and sum(s[2] for s in spans) == n
     order = [tuple(r) for r in found.orderBy("position").select("league_id", "team", "game_date").collect()]
     assert order == sorted(order)
+
+
+def test_sorted_timeline_numbers_games_before_the_windows_widen_them(spark, small_tables, monkeypatch):
+    numbered = []
+    monkeypatch.setattr(jobs, "number_rows", lambda rows, *order: numbered.append(rows.columns) or number_rows(rows, *order))
+    jobs.sorted_team_timeline(spark, small_tables)
+    assert len(numbered) == 1 and not {"win_pct", "season_win_pct", "offense_type"} & set(numbered[0])
