@@ -163,3 +163,24 @@ def test_logistic_fit_matches_newton_steps(spark):
     scored = home_win.score(model, train, ["home_win"]).toPandas()
     assert np.allclose(scored["home_win_prob"], 1 / (1 + np.exp(-design @ w)), atol=1e-4)
     assert (scored["predicted"] == (scored["home_win_prob"] > 0.5)).all()
+
+
+def test_parts_make_one_forest(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(home_win, "FOREST_PARTS", 2)
+    rng = np.random.default_rng(5)
+    x = rng.integers(0, 9, size=(120, len(FEATURES)))
+    train = spark.createDataFrame([(*map(int, row), int(row[0] > 4)) for row in x], [*FEATURES, "home_win"])
+    forest = home_win.fit_forest(train, num_trees=3, bins=16)
+    assert [part.getNumTrees for part in forest.parts] == [2, 1]
+    # Every tree has the same say, in whichever part it grew.
+    rows = train.select(*FEATURES, F.monotonically_increasing_id().alias("id"), "home_win").persist()
+    whole, two, one = (
+        home_win.score(model, rows, ["id", "home_win"]).toPandas().set_index("id")
+        for model in (forest, *(home_win.Forest([part]) for part in forest.parts))
+    )
+    assert np.allclose(whole["home_win_prob"], (2 * two["home_win_prob"] + one["home_win_prob"]) / 3)
+    assert (whole["predicted"] == whole["home_win"]).mean() > 0.8
+    forest.save(f"{tmp_path}/forest")
+    again = home_win.score(home_win.Forest.load(f"{tmp_path}/forest", 2), rows, ["id"]).toPandas().set_index("id")
+    assert np.allclose(again["home_win_prob"], whole["home_win_prob"])
+    rows.unpersist()
