@@ -77,6 +77,23 @@ def test_correction_moves_a_game_to_another_season(spark, team_dim):
     assert stream.read_quarantine(spark, table).count() == 1
 
 
+def test_standings_read_only_the_seasons_that_change(spark, team_dim, monkeypatch):
+    table = new_run_dir(spark, f"standings-{uuid.uuid4().hex[:6]}")
+    typed, read = stream.fd.current_games_once, []
+
+    def watched(games):
+        read.append({r.schedule_season for r in games.select("schedule_season").collect()})
+        return typed(games)
+
+    monkeypatch.setattr(stream.fd, "current_games_once", watched)
+    first = delivery(spark, ("9/7/2003", 2003, "Ants", 10, 7, "Bees", 1), ("9/4/2005", 2005, "Cats", 3, 20, "Bees", 1), ("1/8/2006", 2005, "Cats", 3, 20, "Ants", 1))
+    stream.update_standings(first, 0, team_dim, table)
+    stream.update_standings(delivery(spark, ("9/4/2005", 2005, "Cats", 30, 20, "Bees", 2)), 1, team_dim, table)
+    assert read == [{2003, 2005}, {2005}]
+    found = {(r["season"], r["team"]): (r["w"], r["l"]) for r in stream.read_standings(spark, table).collect()}
+    assert found == {(2003, "ANT"): (1, 0), (2003, "BEE"): (0, 1), (2005, "CAT"): (1, 1), (2005, "BEE"): (0, 1), (2005, "ANT"): (1, 0)}
+
+
 def test_scores_file_is_found_by_its_own_name(spark, tmp_path):
     """Deliveries made up for the test, one game a file."""
     header = "league_id,schedule_date,team_home,team_away,score_home,delivered_at"
