@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sideline.functions import calendar, lines, text
-from sideline.operators import encoding, form, games, picks
+from sideline.operators import encoding, form, games, picks, team_games
 from sideline.operators.elo import fold_sorted
 
 D = dt.date
@@ -185,3 +185,11 @@ def test_home_share_to_rating_points(spark):
     assert r["pts"] == pytest.approx(55.0, abs=0.01)
     assert r["zero"] == 0.0 and r["edge"] is None
     assert r["low"] == pytest.approx(-2.326348, abs=1e-6)
+
+
+def test_scores_of_both_sides_need_no_bets(spark):
+    schema = "league_id long, game_date date, season int, team_home string, team_away string, team_home_id string, team_away_id string, score_home int, score_away int, home_elo int, away_elo int"
+    played = spark.createDataFrame([(1, D(2018, 9, 9), 2018, "Homes", "Aways", "HOM", "AWY", 20, 17, 1010, 990)], schema)
+    found = team_games.score_sides(played, {"elo": ("home_elo", "away_elo")}, ("season",))
+    assert sorted(found.select("venue", "team", "season", "score", "score_against", "elo").collect()) == [
+        ("away", "AWY", 2018, 17, 20, 990), ("home", "HOM", 2018, 20, 17, 1010)]
